@@ -93,7 +93,7 @@ def fit_standardizer(train: DataFrame, cols: list[str]) -> dict[str, tuple[float
     return out
 
 
-def standardize(train: DataFrame, df: DataFrame, cols: list[str], prefix: str = "z_",
+def standardize(train: DataFrame | None, df: DataFrame, cols: list[str], prefix: str = "z_",
                 params: dict[str, tuple[float, float]] | None = None) -> DataFrame:
     """Add ``prefix + col``: (value - training mean) / training population deviation."""
     params = params if params is not None else fit_standardizer(train, cols)
