@@ -17,6 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def exact_sum(col: Column) -> Column:
+    """Sum as DECIMAL(38, 18): exact and independent of row order, so documents with the
+    same terms get bit-identical scores however the data is partitioned."""
+    return F.sum(col.cast("decimal(38,18)")).cast("double")
+
+
 def stable_sigmoid(z: Column) -> Column:
     """1 / (1 + exp(-z)) without overflow for large |z|."""
     return F.when(z >= 0, 1.0 / (1.0 + F.exp(-z))).otherwise(F.exp(z) / (1.0 + F.exp(z)))
@@ -45,7 +51,7 @@ def fit(doc_terms: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
     n0, n1 = float(n["n0"]), float(n["n1"])
     parts = _theta_terms(F.col("d0"), F.col("d1"), F.lit(n0), F.lit(n1))
     terms = counts.select("token", parts["delta"].alias("delta"), parts["absent"].alias("absent"))
-    absent_sum = terms.agg(F.sum("absent")).first()[0] or 0.0
+    absent_sum = terms.agg(exact_sum(F.col("absent"))).first()[0] or 0.0
     import math
     prior = (math.log(n1 / (n0 + n1)) if n1 > 0 else float("-inf")) - \
         (math.log(n0 / (n0 + n1)) if n0 > 0 else float("-inf"))
@@ -56,7 +62,7 @@ def score(terms: DataFrame, empty_logit: float, doc_terms: DataFrame, ids: DataF
           name: str = "score") -> DataFrame:
     """P(label 1) for every id of ``ids``; a document with no known term still scores."""
     sums = (doc_terms.select("id", "token").distinct().join(terms, "token")
-            .groupBy("id").agg(F.sum("delta").alias("_s")))
+            .groupBy("id").agg(exact_sum(F.col("delta")).alias("_s")))
     z = F.lit(empty_logit) + F.coalesce(F.col("_s"), F.lit(0.0))
     return ids.select("id").join(sums, "id", "left").select("id", stable_sigmoid(z).alias(name))
 
@@ -94,13 +100,13 @@ def out_of_fold(doc_terms: DataFrame, folds: DataFrame, k: int) -> DataFrame:
     parts = _theta_terms(F.col("d0"), F.col("d1"), F.col("n0"), F.col("n1"))
     terms = other.select("token", "fold", parts["delta"].alias("delta"),
                          parts["absent"].alias("absent"), "n0", "n1")
-    base = terms.groupBy("fold").agg(F.sum("absent").alias("_absent"),
+    base = terms.groupBy("fold").agg(exact_sum(F.col("absent")).alias("_absent"),
                                      F.first("n0").alias("n0"), F.first("n1").alias("n1"))
     base = base.select("fold", (F.col("_absent") + F.log(F.col("n1") / (F.col("n0") + F.col("n1")))
                                 - F.log(F.col("n0") / (F.col("n0") + F.col("n1")))).alias("_base"))
     sums = (present.select("id", "fold", "token").join(terms.select("token", "fold", "delta"),
                                                        ["token", "fold"])
-            .groupBy("id").agg(F.sum("delta").alias("_s")))
+            .groupBy("id").agg(exact_sum(F.col("delta")).alias("_s")))
     rows = folds.select("id", "fold", "label").join(sums, "id", "left").join(
         F.broadcast(base), "fold", "left")
     z = F.col("_base") + F.coalesce(F.col("_s"), F.lit(0.0))

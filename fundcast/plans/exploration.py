@@ -15,9 +15,13 @@ FOLDS = 5
 
 def labelled_view(spark: SparkSession, base_dir: str, seed: int = SEED,
                   test_fraction: float = TEST_FRACTION) -> DataFrame:
-    """The analysis view with ``label`` (expired = 1) and the seeded ``split``."""
+    """The analysis view with ``label`` (expired = 1) and the seeded ``split``.
+
+    Most jobs fit something on the training rows and then apply it to all rows, so the
+    view is kept (memory, spilling to disk) instead of being rebuilt for each pass.
+    """
     view = sampling.label_loans(loan_view_table(spark, base_dir))
-    return sampling.stratified_split(view, test_fraction, seed)
+    return sampling.stratified_split(view, test_fraction, seed).persist()
 
 
 def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,18 +115,17 @@ def class_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def segment_loans(spark: SparkSession, base_dir: str, label: int | None = 1,
+def segment_loans(spark: SparkSession, base_dir: str, label: int | None = None,
                   countries: list[str] | None = None,
-                  not_null: tuple[str, ...] = ("terms_repayment_term",)) -> DataFrame:
-    """Training rows of one class and chosen countries with the listed columns present.
-    The job default keeps expired loans with a known repayment term, in every country."""
+                  not_null: tuple[str, ...] = ()) -> DataFrame:
+    """Training rows of one class and chosen countries with the listed columns present;
+    each filter applies only when given."""
     seg = sampling.select_segment(training_rows(spark, base_dir), label, countries, not_null)
     return seg.select("id", "label", "country", "loan_amount", "terms_repayment_term")
 
 
 SEGMENT_LOANS_SQL = f"""
 SELECT id, label, country, loan_amount, terms_repayment_term FROM ({TRAINING_ROWS_SQL})
-WHERE label = 1 AND terms_repayment_term IS NOT NULL
 """
 
 

@@ -112,11 +112,21 @@ def loan_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def imputed_frame(frame: DataFrame) -> DataFrame:
+    """Medians are fitted with one pass over the training rows, then applied to all
+    rows; the frame is kept so the fit and the transform read it once."""
+    frame = frame.persist()
     return features.impute_medians(_train(frame), frame, IMPUTED)
 
 
+# Imputed columns reported by the imputation job.
+IMPUTED_REPORT = ["loan_amount", "latitude", "longitude", "borrower_count",
+                  "terms_repayment_term", "percentage_women", "country_percent_expired",
+                  "country_total_loans", "tag_max_idf"]
+
+
 def median_imputed_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return imputed_frame(feature_frame(labelled_view(spark, base_dir))).select("id", *IMPUTED)
+    frame = imputed_frame(feature_frame(labelled_view(spark, base_dir)))
+    return frame.select("id", *IMPUTED_REPORT)
 
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:

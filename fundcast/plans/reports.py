@@ -65,14 +65,13 @@ ORDER BY loan_count DESC, activity NULLS LAST
 """
 
 
-def country_funding_rates(spark: SparkSession, base_dir: str, min_expired: int = 5) -> DataFrame:
-    """Country funding rates. The report's usual minimum is 100 expired loans; the job
-    default of 5 suits sample-sized loads, pass ``min_expired`` for full loads."""
+def country_funding_rates(spark: SparkSession, base_dir: str, min_expired: int = 100) -> DataFrame:
+    """Country funding rates for countries with at least ``min_expired`` expired loans."""
     return reports.funding_rates(read_table(spark, base_dir, "loan"), "location_country",
                                  min_expired)
 
 
-def country_funding_rates_sql(min_expired: int = 5) -> str:
+def country_funding_rates_sql(min_expired: int = 100) -> str:
     return f"""
 SELECT location_country, expired, funded,
        expired::DOUBLE / (expired + funded) AS expiration_rate,

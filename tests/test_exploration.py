@@ -82,3 +82,11 @@ def test_outlier_flags(spark):
     got = {r.column_name: (r.flagged, r.rows) for r in sampling.outlier_counts(df).collect()}
     assert got == {"loan_amount": (1, 3), "terms_repayment_term": (1, 3)}
     assert sampling.flag_outliers(df, drop=True).count() == 1
+
+
+def test_segment_filters(spark):
+    df = spark.createDataFrame([(1, 1, "A", 5, None), (2, 0, "A", 5, 3), (3, 1, None, 5, 4), (4, 1, "B", 5, 4)],
+                               "id long, label int, country string, loan_amount long, terms_repayment_term int")
+    got = sampling.select_segment(df, label=1, countries=["A", "B"], not_null=["terms_repayment_term"])
+    assert [r.id for r in got.collect()] == [4]
+    assert sampling.select_segment(df).count() == 4
