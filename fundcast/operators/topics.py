@@ -8,8 +8,8 @@ loadings (``IndexedRowMatrix.multiply``), so documents never leave the executors
 
 from __future__ import annotations
 
-from pyspark.mllib.linalg import DenseMatrix, Vectors
-from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
+from pyspark.mllib.linalg import DenseMatrix, Vectors, VectorUDT
+from pyspark.mllib.linalg.distributed import IndexedRowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +24,13 @@ def vocabulary_index(tfidf_train: DataFrame) -> DataFrame:
     return ranked.select("token", (F.col("_o") - 1).cast("int").alias("idx"))
 
 
-def _rows(tfidf: DataFrame, vocab: DataFrame, size: int):
+def _row_frame(tfidf: DataFrame, vocab: DataFrame, size: int) -> DataFrame:
+    """(index, vector): one sparse TF-IDF row per document, built once per document."""
     per_doc = (tfidf.join(vocab, "token")
                .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("idx", "weight"))).alias("t")))
-    return per_doc.rdd.map(lambda r: IndexedRow(r["id"], Vectors.sparse(
-        size, [e["idx"] for e in r["t"]], [e["weight"] for e in r["t"]])))
+    to_vector = F.udf(lambda t: Vectors.sparse(size, [e[0] for e in t], [e[1] for e in t]),
+                      VectorUDT())
+    return per_doc.select(F.col("id").alias("index"), to_vector("t").alias("vector"))
 
 
 def fit_lsa(tfidf_train: DataFrame, k: int = 200):
@@ -41,9 +43,12 @@ def fit_lsa(tfidf_train: DataFrame, k: int = 200):
 
     vocab = vocabulary_index(tfidf_train).persist()
     size = vocab.count()
-    mat = IndexedRowMatrix(_rows(tfidf_train, vocab, size))
+    # The SVD iterates over the rows many times, so they are built once and cached.
+    rows = _row_frame(tfidf_train, vocab, size).persist()
+    mat = IndexedRowMatrix(rows)
     kk = max(1, min(k, size))
     svd = mat.computeSVD(kk, computeU=False, rCond=1e-12)
+    rows.unpersist()
     s = np.array(svd.s.toArray())
     v = np.array(svd.V.toArray()).reshape(size, -1)
     keep = s > 0
@@ -63,7 +68,7 @@ def project(tfidf: DataFrame, ids: DataFrame, vocab: DataFrame, loadings, singul
     import numpy as np
 
     size, k = loadings.shape
-    mat = IndexedRowMatrix(_rows(tfidf, vocab, size))
+    mat = IndexedRowMatrix(_row_frame(tfidf, vocab, size))
     local = DenseMatrix(size, k, np.asarray(loadings, dtype=float).ravel(order="F").tolist())
     prod = mat.multiply(local).rows.map(
         lambda r: (int(r.index), [float(x) for x in r.vector.toArray()]))

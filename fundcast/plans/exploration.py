@@ -152,3 +152,20 @@ def amount_distribution_by_country(spark: SparkSession, base_dir: str,
         "country", F.col("label").cast("int").alias("label"), "point", "x", "density",
         F.col("n").cast("long").alias("n"), F.col("q0").alias("q25"), F.col("q1").alias("q50"),
         F.col("q2").alias("q75"))
+
+
+def _histogram_sql(feature: str, lo: float, hi: float, bins: int) -> str:
+    w = (hi - lo) / bins
+    return f"""
+SELECT '{feature}' AS feature, g.label::INTEGER AS label, g.bin::INTEGER AS bin,
+       {lo} + g.bin * {w} AS bin_lo, {lo} + (g.bin + 1) * {w} AS bin_hi,
+       coalesce(c.n, 0)::BIGINT AS row_count
+FROM (SELECT l.label, b.bin FROM range(2) l(label), range({bins}) b(bin)) g
+LEFT JOIN (SELECT label, least(floor(({feature} - {lo}) / {w}), {bins - 1}) AS bin, count(*) AS n
+           FROM ({TRAINING_ROWS_SQL})
+           WHERE {feature} IS NOT NULL AND {feature} >= {lo} AND {feature} <= {hi}
+           GROUP BY 1, 2) c
+  ON c.label = g.label AND c.bin = g.bin"""
+
+
+CLASS_HISTOGRAMS_SQL = "\nUNION ALL\n".join(_histogram_sql(*h) for h in HISTOGRAMS)

@@ -256,3 +256,14 @@ LEFT JOIN gs a ON a.grouping = 'activity' AND a.key_value = lv.activity
 LEFT JOIN gs c ON c.grouping = 'country' AND c.key_value = lv.country
 LEFT JOIN te ON te.id = lv.id
 """
+
+MEDIAN_IMPUTED_FEATURES_SQL = f"""
+WITH f AS ({LOAN_FEATURES_SQL}),
+     lv AS ({LABELLED_SPLIT_SQL}),
+     j AS (SELECT lv.loan_amount, lv.latitude, lv.longitude, lv.borrower_count,
+                  lv.terms_repayment_term, f.* FROM f JOIN lv USING (id)),
+     m AS (SELECT {", ".join(f"quantile_cont({c}, 0.5) AS m_{c}" for c in IMPUTED_REPORT)}
+           FROM j WHERE split = 'train')
+SELECT id, {", ".join(f"coalesce({c}::DOUBLE, m_{c}) AS {c}" for c in IMPUTED_REPORT)}
+FROM j, m
+"""

@@ -101,3 +101,43 @@ FROM loan_snapshots s LEFT JOIN loan_details d ON d.id = s.id AND d.file_index =
 WHERE s.id IS NOT NULL AND s.id <> 0
 GROUP BY s.file_index, s.position, s.id
 """
+
+# Rows that pass quarantine, stated directly.
+_GOOD_DETAILS_SQL = QUARANTINE_LOAN_DETAILS_SQL.replace(
+    "SELECT file_index, batch, fetched_at, id,\n       CASE WHEN id IS NULL OR id = 0 THEN 'missing_id' ELSE 'bad_timestamp' END AS reason\nFROM loan_details\nWHERE",
+    "SELECT * FROM loan_details WHERE NOT coalesce(", 1).rstrip() + ", false)"
+
+NEW_LOAN_KEYS_SQL = f"""
+SELECT id, arg_min(file_index, (file_index, fetched_at, batch)) AS file_index,
+       arg_min(batch, (file_index, fetched_at, batch)) AS batch,
+       arg_min(fetched_at, (file_index, fetched_at, batch)) AS fetched_at,
+       count(*)::BIGINT AS copies
+FROM ({_GOOD_DETAILS_SQL}) g
+WHERE id NOT IN (SELECT id FROM loan)
+GROUP BY id
+"""
+NEW_LOAN_KEYS_SQL = f"SELECT id, file_index, batch, fetched_at, copies FROM ({NEW_LOAN_KEYS_SQL})"
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH rej AS ({QUARANTINE_LOAN_DETAILS_SQL}),
+     kept AS (SELECT file_index, count(*) AS kept FROM ({NEW_LOAN_KEYS_SQL}) GROUP BY file_index),
+     inp AS (SELECT file_index, count(*) AS input_rows FROM loan_details GROUP BY file_index),
+     r AS (SELECT file_index, count(*) AS rejected FROM rej GROUP BY file_index)
+SELECT inp.file_index, inp.input_rows::BIGINT AS input_rows, coalesce(kept.kept, 0)::BIGINT AS kept,
+       (inp.input_rows - coalesce(kept.kept, 0) - coalesce(r.rejected, 0))::BIGINT AS duplicate,
+       coalesce(r.rejected, 0)::BIGINT AS rejected
+FROM inp LEFT JOIN kept USING (file_index) LEFT JOIN r USING (file_index)
+"""
+
+DETAIL_REQUEST_MANIFEST_SQL = f"""
+WITH l AS (SELECT file_index, position, id,
+                  row_number() OVER (PARTITION BY file_index ORDER BY position) - 1 AS i,
+                  count(*) OVER (PARTITION BY file_index) AS n
+           FROM loan_snapshots WHERE id IS NOT NULL),
+     b AS (SELECT *, n // 100 AS q, n % 100 AS r FROM l),
+     c AS (SELECT *, CASE WHEN i < r * (q + 1) THEN i // (q + 1)
+                          ELSE r + (i - r * (q + 1)) // q END AS batch FROM b)
+SELECT file_index, batch::INTEGER AS batch, count(*)::INTEGER AS id_count,
+       '{REQUEST_BASE}' || string_agg(id::VARCHAR, ',' ORDER BY position) || '.json' AS url
+FROM c GROUP BY file_index, batch
+"""

@@ -128,3 +128,42 @@ def out_of_fold_scores(spark: SparkSession, base_dir: str, k: int = FOLDS) -> Da
     """Each training row scored by the tag model fitted on the other folds."""
     labelled = labelled_view(spark, base_dir)
     return bayes.out_of_fold(tag_terms(labelled), training_folds(labelled, k), k)
+
+
+def naive_bayes_sql(tokens_sql: str, name: str) -> str:
+    """Bernoulli naive Bayes stated in SQL over a (id, token) statement for every row."""
+    from fundcast.plans.exploration import LABELLED_SPLIT_SQL
+    return f"""
+WITH lv AS ({LABELLED_SPLIT_SQL}),
+     toks AS (SELECT DISTINCT id, token FROM ({tokens_sql})),
+     tr AS (SELECT id, label FROM lv WHERE split = 'train'),
+     n AS (SELECT count(*) FILTER (WHERE label = 0)::DOUBLE AS n0,
+                  count(*) FILTER (WHERE label = 1)::DOUBLE AS n1 FROM tr),
+     cnt AS (SELECT token, count(*) FILTER (WHERE label = 0) AS d0,
+                    count(*) FILTER (WHERE label = 1) AS d1
+             FROM toks JOIN tr USING (id) GROUP BY token),
+     th AS (SELECT token, (d0 + 1.0) / (n0 + 2.0) AS t0, (d1 + 1.0) / (n1 + 2.0) AS t1 FROM cnt, n),
+     base AS (SELECT ln(n1 / (n0 + n1)) - ln(n0 / (n0 + n1))
+                     + (SELECT sum((ln(1 - t1) - ln(1 - t0))::DECIMAL(38, 18))::DOUBLE FROM th) AS b
+              FROM n),
+     s AS (SELECT id, sum(((ln(t1) - ln(1 - t1)) - (ln(t0) - ln(1 - t0)))::DECIMAL(38, 18))::DOUBLE AS s
+           FROM toks JOIN th USING (token) GROUP BY id),
+     z AS (SELECT lv.id, (SELECT b FROM base) + coalesce(s.s, 0) AS z FROM lv LEFT JOIN s USING (id))
+SELECT id, CASE WHEN z >= 0 THEN 1 / (1 + exp(-z)) ELSE exp(z) / (1 + exp(z)) END AS {name} FROM z
+"""
+
+
+def _token_rows_sql(column: str, stop_words: list[str] | None = None) -> str:
+    from fundcast.plans.exploration import LABELLED_SPLIT_SQL
+    from fundcast.plans.features import duck_tokens
+    stop = ""
+    if stop_words:
+        words = ", ".join("'" + w.replace("'", "''") + "'" for w in stop_words)
+        stop = f" WHERE token NOT IN ({words})"
+    return (f"SELECT * FROM (SELECT id, unnest({duck_tokens(column)}) AS token "
+            f"FROM ({LABELLED_SPLIT_SQL})){stop}")
+
+
+NAIVE_BAYES_TAG_SCORES_SQL = naive_bayes_sql(_token_rows_sql("tag_text"), "nb_tag_prob")
+NAIVE_BAYES_DESCRIPTION_SCORES_SQL = naive_bayes_sql(
+    _token_rows_sql("description", english_stop_words()), "nb_prob")
