@@ -74,7 +74,7 @@ def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float]) -> Dat
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample deviation, min, quartiles and max of each column (NULLs ignored)."""
-    long = to_long(df, [], cols)
+    long = to_long(df, [], cols).persist()
     basic = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),

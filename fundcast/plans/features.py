@@ -47,10 +47,11 @@ def feature_frame(labelled: DataFrame, activity_key: str = "activity") -> DataFr
 
 def tfidf_of(labelled: DataFrame, column: str, stop_words: list[str] | None = None) -> DataFrame:
     """TF-IDF of ``column`` for every row, vocabulary and IDF fitted on training rows."""
-    train = _train(labelled)
-    idf = text.inverse_document_frequency(
-        text.document_tokens(train, F.col(column), stop_words=stop_words), train.count())
-    return text.tfidf(text.document_tokens(labelled, F.col(column), stop_words=stop_words), idf)
+    tokens = text.document_tokens(labelled, F.col(column), stop_words=stop_words).persist()
+    train_ids = _train(labelled).select("id")
+    idf = text.inverse_document_frequency(tokens.join(train_ids, "id", "left_semi"),
+                                          train_ids.count())
+    return text.tfidf(tokens, idf)
 
 
 def tokenize_texts(spark: SparkSession, base_dir: str) -> DataFrame:

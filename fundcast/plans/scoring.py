@@ -29,7 +29,9 @@ def description_terms(labelled: DataFrame, stop_words: list[str] | None = None)
 
 
 def nb_scores(labelled: DataFrame, terms: DataFrame, name: str) -> DataFrame:
-    """Fit on the training rows, score every row: (id, name)."""
+    """Fit on the training rows, score every row: (id, name). The distinct document
+    terms are kept, since fitting and scoring both read them."""
+    terms = terms.select("id", "token").distinct().persist()
     model, empty = bayes.fit(terms, _train(labelled).select("id", "label"))
     return bayes.score(model, empty, terms, labelled, name)
 
