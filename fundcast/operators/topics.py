@@ -33,9 +33,15 @@ def _row_frame(tfidf: DataFrame, vocab: DataFrame, size: int) -> DataFrame:
     return per_doc.select(F.col("id").alias("index"), to_vector("t").alias("vector"))
 
 
-def fit_lsa(tfidf_train: DataFrame, k: int = 200):
+GRAMIAN_LIMIT = 4096
+
+
+def fit_lsa(tfidf_train: DataFrame, k: int = 200, gramian_limit: int = GRAMIAN_LIMIT):
     """Fit on training TF-IDF rows (id, token, weight).
 
+    Vocabularies up to ``gramian_limit`` terms use the exact Gramian route; larger ones
+    use MLlib's distributed Lanczos solver, which keeps only k vectors in memory.
+
     Returns (vocab, loadings as a NumPy array vocab x k', singular values) with k' =
     min(k, rank). Each component is signed so its largest-magnitude loading is positive.
     """
@@ -47,10 +53,21 @@ def fit_lsa(tfidf_train: DataFrame, k: int = 200):
     rows = _row_frame(tfidf_train, vocab, size).persist()
     mat = IndexedRowMatrix(rows)
     kk = max(1, min(k, size))
-    svd = mat.computeSVD(kk, computeU=False, rCond=1e-12)
+    if size <= gramian_limit:
+        # One pass builds X'X (vocabulary x vocabulary, bounded by gramian_limit); its
+        # eigenvectors are the right singular vectors and sqrt(eigenvalues) the values.
+        gram = mat.computeGramianMatrix().toArray()
+        vals, vecs = np.linalg.eigh(gram)
+        top = np.argsort(-vals, kind="stable")[:kk]
+        s = np.sqrt(np.clip(vals[top], 0.0, None))
+        v = vecs[:, top]
+        keep = s > 1e-12 * (s.max() if len(s) else 1.0)
+        s, v = s[keep], v[:, keep]
+    else:
+        svd = mat.computeSVD(kk, computeU=False, rCond=1e-12)
+        s = np.array(svd.s.toArray())
+        v = np.array(svd.V.toArray()).reshape(size, -1)
     rows.unpersist()
-    s = np.array(svd.s.toArray())
-    v = np.array(svd.V.toArray()).reshape(size, -1)
     keep = s > 0
     s, v = s[keep], v[:, keep]
     order = np.argsort(-s, kind="stable")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from fundcast.operators import topics
 
 
-def test_lsa_matches_numpy_svd(spark):
+@pytest.mark.parametrize("limit", [4096, 0])
+def test_lsa_matches_numpy_svd(spark, limit):
     rng = np.random.default_rng(5)
     rows = []
     dense = np.zeros((40, 12))
@@ -16,7 +17,7 @@ def test_lsa_matches_numpy_svd(spark):
         for j in np.nonzero(dense[i])[0]:
             rows.append((i, f"t{j:02d}", float(dense[i, j])))
     tfidf = spark.createDataFrame(rows, "id long, token string, weight double")
-    vocab, v, s = topics.fit_lsa(tfidf, k=5)
+    vocab, v, s = topics.fit_lsa(tfidf, k=5, gramian_limit=limit)
     u_np, s_np, vt_np = np.linalg.svd(dense, full_matrices=False)
     assert s == pytest.approx(s_np[:5], rel=1e-6)
     ids = spark.createDataFrame([(i,) for i in range(41)], "id long")
