@@ -8,7 +8,6 @@ the per-document term counts and norms reuse that partitioning.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +28,16 @@ def token_table(df: DataFrame, sources: dict[str, Column], id_col: str = "id") -
 
 def document_tokens(df: DataFrame, text: Column, id_col: str = "id",
                     stop_words: list[str] | None = None) -> DataFrame:
-    """(id, token) rows, one per token occurrence, stop words removed."""
-    arr = df.select(F.col(id_col).alias("id"), tokens(text).alias("tokens"))
+    """(id, token) rows, one per token occurrence, stop words removed.
+
+    Stop words are dropped by an anti-join with the word list, broadcast because the
+    list is a fixed parameter of a few hundred words."""
+    out = df.select(F.col(id_col).alias("id"), F.explode(tokens(text)).alias("token"))
     if stop_words:
-        remover = StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=list(stop_words),
-                                   caseSensitive=True)
-        arr = remover.transform(arr).select("id", F.col("kept").alias("tokens"))
-    return arr.select("id", F.explode("tokens").alias("token"))
+        words = df.sparkSession.createDataFrame([(w,) for w in sorted(set(stop_words))],
+                                                "token string")
+        out = out.join(F.broadcast(words), "token", "left_anti").select("id", "token")
+    return out
 
 
 def inverse_document_frequency(doc_tokens: DataFrame, documents: int | Column) -> DataFrame:
