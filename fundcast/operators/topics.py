@@ -8,7 +8,7 @@ loadings (``IndexedRowMatrix.multiply``), so documents never leave the executors
 
 from __future__ import annotations
 
-from pyspark.mllib.linalg import DenseMatrix, Vectors, VectorUDT
+from pyspark.mllib.linalg import Vectors, VectorUDT
 from pyspark.mllib.linalg.distributed import IndexedRowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,16 +81,29 @@ def fit_lsa(tfidf_train: DataFrame, k: int = 200, gramian_limit: int = GRAMIAN_L
 
 def project(tfidf: DataFrame, ids: DataFrame, vocab: DataFrame, loadings, singular) -> DataFrame:
     """(id, topic, value, singular_value) for every id of ``ids``: the document's TF-IDF
-    row times each loading; a document with no known term gets zeros."""
+    row times each loading; a document with no known term gets zeros.
+
+    The loadings (vocabulary x topics, the fitted model) are broadcast once; each
+    executor multiplies its documents' sparse rows by them in NumPy, batch by batch.
+    """
     import numpy as np
+    import pandas as pd
 
     size, k = loadings.shape
-    mat = IndexedRowMatrix(_row_frame(tfidf, vocab, size))
-    local = DenseMatrix(size, k, np.asarray(loadings, dtype=float).ravel(order="F").tolist())
-    prod = mat.multiply(local).rows.map(
-        lambda r: (int(r.index), [float(x) for x in r.vector.toArray()]))
     spark = tfidf.sparkSession
-    arr = spark.createDataFrame(prod, "id long, v array<double>")
+    shared = spark.sparkContext.broadcast(np.asarray(loadings, dtype=float))
+    per_doc = (tfidf.join(vocab, "token").groupBy("id")
+               .agg(F.collect_list(F.struct("idx", "weight")).alias("t"))
+               .select("id", F.col("t.idx").alias("idx"), F.col("t.weight").alias("w")))
+
+    def multiply(batches):
+        v = shared.value
+        for pdf in batches:
+            values = [(np.asarray(w, dtype=float) @ v[np.asarray(i, dtype=int)]).tolist()
+                      for i, w in zip(pdf["idx"], pdf["w"])]
+            yield pd.DataFrame({"id": pdf["id"], "v": values})
+
+    arr = per_doc.mapInPandas(multiply, "id long, v array<double>")
     full = ids.select("id").join(arr, "id", "left").select(
         "id", F.coalesce(F.col("v"), F.array_repeat(F.lit(0.0), k)).alias("v"))
     sv = F.array(*[F.lit(float(x)) for x in singular])

@@ -62,7 +62,8 @@ def naive_bayes_description_scores(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def default_scored(spark: SparkSession, base_dir: str) -> DataFrame:
-    return text_model_scored(labelled_view(spark, base_dir))
+    """Test rows scored by the two text models; kept, since metrics read it repeatedly."""
+    return text_model_scored(labelled_view(spark, base_dir)).persist()
 
 
 def roc_auc(spark: SparkSession, base_dir: str, scored: DataFrame | None = None) -> DataFrame:
