@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fundcast.operators.ingest import (explode_borrowers, explode_lenders, flatten_loans,
                                        has_loan_id, quarantine, winning_rows)
+from fundcast.session import checkpoint_root
 from fundcast.sources.store import LoanStore
 
 
@@ -33,6 +34,7 @@ def load_files(snapshots: DataFrame, details: DataFrame, store: LoanStore,
     by (file_index, fetched_at, batch) wins. Loading files one at a time in ascending
     order gives the same tables as loading them together.
     """
+    checkpoint_root(details.sparkSession)
     if files is not None:
         details = details.where(F.col("file_index").isin(list(files)))
         lender_source = snapshots.where(F.col("file_index").isin(list(files)))

@@ -32,14 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep intermediate tables write below it, so every
-    executor sees the same files. Raises when the session names no such folder.
+    executor sees the same files. When the session names none, a folder inside the
+    session's warehouse directory (shared storage on a cluster) is used instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_fundcast_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
