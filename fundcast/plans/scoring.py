@@ -127,10 +127,21 @@ def training_folds(labelled: DataFrame, k: int = FOLDS, seed: int = SEED) -> Dat
     return sampling.stratified_folds(_train(labelled).select("id", "label"), k, seed)
 
 
-def out_of_fold_scores(spark: SparkSession, base_dir: str, k: int = FOLDS) -> DataFrame:
-    """Each training row scored by the tag model fitted on the other folds."""
+def out_of_fold_scores(spark: SparkSession, base_dir: str, k: int = FOLDS,
+                       scorer: str = "nb_tag") -> DataFrame:
+    """Each training row scored by a model fitted on the other folds. ``scorer`` is
+    'nb_tag' (tag naive Bayes), 'nb_description' (description naive Bayes) or 'knn'
+    (neighbour share)."""
     labelled = labelled_view(spark, base_dir)
-    return bayes.out_of_fold(tag_terms(labelled), training_folds(labelled, k), k)
+    folds = training_folds(labelled, k)
+    if scorer == "nb_tag":
+        return bayes.out_of_fold(tag_terms(labelled), folds, k)
+    if scorer == "nb_description":
+        return bayes.out_of_fold(description_terms(labelled), folds, k)
+    if scorer == "knn":
+        from fundcast.plans import neighbors
+        return neighbors.knn_out_of_fold(neighbors.cached_points(labelled), folds, k_folds=k)
+    raise ValueError(f"unknown scorer {scorer!r}")
 
 
 def naive_bayes_sql(tokens_sql: str, name: str) -> str:

@@ -74,3 +74,20 @@ def test_approximate_search_bounds(spark):
 def test_cross_fold_groups(spark):
     t = spark.createDataFrame([(1, 0, 0, 0.0, 0.0, 0.0)], "tid long, label int, fold int, x double, y double, z double")
     assert sorted(r.group for r in neighbors.cross_fold_training(t, 5).collect()) == [1, 2, 3, 4]
+
+
+def test_out_of_fold_knn_matches_brute_force(spark, sf001):
+    from fundcast.plans import neighbors as jobs
+    from fundcast.plans import scoring
+    from fundcast.plans.exploration import labelled_view
+
+    lab = labelled_view(spark, sf001)
+    pts = {r.id: r for r in jobs.knn_points(lab).where("split = 'train'").collect()}
+    folds = {r.id: r.fold for r in scoring.training_folds(lab).collect()}
+    got = {r.id: r.score for r in scoring.out_of_fold_scores(spark, sf001, scorer="knn").collect()}
+    assert set(got) == set(folds)
+    for i, p in list(pts.items())[:60]:
+        cand = sorted((round((p.x - q.x) ** 2 + (p.y - q.y) ** 2 + (p.z - q.z) ** 2, 9), j, q.label)
+                      for j, q in pts.items() if folds[j] != folds[i])
+        k = min(98, len(cand))
+        assert got[i] == pytest.approx(sum(c[2] for c in cand[:k]) / k)
