@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,11 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep intermediate tables write below it, so every
-    executor sees the same files. When the session names none, a folder inside the
-    session's warehouse directory (shared storage on a cluster) is used instead.
+    executor sees the same files. A session on one machine that names none uses a folder
+    in its warehouse directory; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_fundcast_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
