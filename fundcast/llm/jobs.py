@@ -101,7 +101,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def training_matrices(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as packed token-id matrices, one row per training sequence."""
     return token_matrices.token_matrices(read_table(spark, tables, "documents"),
-                                         _tokenizer("byte_bpe_50k.json"))
+                                         _tokenizer("word_bpe_49k.json"))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,10 +9,10 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
-# A space between a Latin letter or digit and these marks changes no token: the tokenizer
-# starts a new piece there anyway. Words then repeat without their punctuation.
-_BEFORE_MARK = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?])")
+CACHED_WORDS = 2_000_000
+# The tokenizer starts a new piece between a Latin letter or digit and one of these marks, so
+# a word with a mark at its end has the ids of the word and then those of the mark.
+_MARKED = re.compile(r".*[0-9A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]")
 
 
 class WordTokenizer:
@@ -26,23 +26,32 @@ class WordTokenizer:
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        if self._ids("ab, a") != self._ids("ab") + self._ids(",") + self._ids("a"):
+            raise ValueError(f"{path} does not encode each word alone")
         self.cached_words = cached_words
         self.known: dict[str, bytes] = {"": b""}
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of one text as unsigned 32-bit integers; none for null or empty."""
-        spaced = _BEFORE_MARK.sub(" ", text or "")
-        words = spaced.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        known = self.known
-        missing = list({w for w in words if w not in known})
-        if missing:
-            if len(known) + len(missing) > self.cached_words:
-                known.clear()
-                missing = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            known.update((w, array("I", e.ids).tobytes())
-                         for w, e in zip(missing, encoded))
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+        words = (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        if missing := set(words).difference(self.known):
+            if len(self.known) + len(missing) > self.cached_words:
+                self.known = {"": b""}
+                missing = set(words)
+            self._learn(missing)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        known, marked = self.known, [w for w in words if _MARKED.fullmatch(w)]
+        plain = words.difference(marked).union(w[:-1] for w in marked).union(w[-1] for w in marked)
+        plain = list(plain.difference(known))
+        for word, encoded in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+            known[word] = array("I", encoded.ids).tobytes()
+        for word in marked:
+            known[word] = known[word[:-1]] + known[word[-1]]
 
 
 _LOADED: dict[str, WordTokenizer] = {}
