@@ -60,7 +60,10 @@ def engineer_features(df: DataFrame, train: DataFrame, tag_extremes: DataFrame,
     stats = {k: group_status_stats(train, k) for k in ("sector", "activity", "country")}
     out = percentage_women(already_disbursed(df)).withColumn("_activity_key", F.col(activity_key))
     act = stats["sector"] if activity_key == "sector" else stats["activity"]
-    out = attach_group_rates(out, stats["sector"], act, stats["country"]).drop("_activity_key")
+    # Rates are looked up on narrow rows; descriptions only ever move by loan id.
+    keys = out.select("id", "sector", "_activity_key", "country")
+    rates = attach_group_rates(keys, stats["sector"], act, stats["country"])
+    out = out.drop("_activity_key").join(rates.drop("sector", "_activity_key", "country"), "id", "left")
     out = out.withColumn("description_word_count", space_word_count(F.col("description")))
     return out.join(tag_extremes, "id", "left")
 

@@ -48,10 +48,10 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     """Exact AUC per model, ties counting half; NULL when a class is absent."""
     c = with_lower_counts(score_counts(scored))
     per = c.groupBy("model").agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_u"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_u"),
         F.first("P").alias("P"), F.first("N").alias("N"))
     return per.select("model", F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                      F.col("_u") / (F.col("P") * F.col("N"))).alias("auc"))
+                                      F.col("_u") / F.col("P").cast("double") / F.col("N")).alias("auc"))
 
 
 def approx_roc_auc(scored: DataFrame, bins: int = 1000) -> DataFrame:

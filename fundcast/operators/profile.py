@@ -91,10 +91,12 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
 def approx_quartiles(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
     """Exact count and sketch quartiles (rank error at most n / accuracy) per column."""
     long = to_long(df, [], cols)
-    return long.groupBy("column_name").agg(
+    found = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q")).select(
-        "column_name", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
+        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0).cast("long")).alias("n"), F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
         F.col("q")[2].alias("q75"))
 
 

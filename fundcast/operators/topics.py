@@ -8,6 +8,10 @@ loadings (``IndexedRowMatrix.multiply``), so documents never leave the executors
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.mllib.linalg import Vectors, VectorUDT
 from pyspark.mllib.linalg.distributed import IndexedRowMatrix
 from pyspark.sql import DataFrame
@@ -33,43 +37,25 @@ def _row_frame(tfidf: DataFrame, vocab: DataFrame, size: int) -> DataFrame:
     return per_doc.select(F.col("id").alias("index"), to_vector("t").alias("vector"))
 
 
-GRAMIAN_LIMIT = 4096
-
-
-def fit_lsa(tfidf_train: DataFrame, k: int = 200, gramian_limit: int = GRAMIAN_LIMIT):
+def fit_lsa(tfidf_train: DataFrame, k: int = 200):
     """Fit on training TF-IDF rows (id, token, weight).
 
-    Vocabularies up to ``gramian_limit`` terms use the exact Gramian route; larger ones
-    use MLlib's distributed Lanczos solver, which keeps only k vectors in memory.
-
     Returns (vocab, loadings as a NumPy array vocab x k', singular values) with k' =
-    min(k, rank). Each component is signed so its largest-magnitude loading is positive.
+    min(k, rank). Singular values come from eigenvalues of X'X, so those below
+    sqrt(vocabulary * machine epsilon) of the largest are rounding noise and are dropped.
+    Each component is signed so its largest-magnitude loading is positive.
     """
-    import numpy as np
-
     vocab = vocabulary_index(tfidf_train).persist()
     size = vocab.count()
+    if not size:
+        return vocab, np.zeros((0, 0)), np.zeros(0)
     # The SVD iterates over the rows many times, so they are built once and cached.
     rows = _row_frame(tfidf_train, vocab, size).persist()
-    mat = IndexedRowMatrix(rows)
-    kk = max(1, min(k, size))
-    if size <= gramian_limit:
-        # One pass builds X'X (vocabulary x vocabulary, bounded by gramian_limit); its
-        # eigenvectors are the right singular vectors and sqrt(eigenvalues) the values.
-        gram = mat.computeGramianMatrix().toArray()
-        vals, vecs = np.linalg.eigh(gram)
-        top = np.argsort(-vals, kind="stable")[:kk]
-        s = np.sqrt(np.clip(vals[top], 0.0, None))
-        v = vecs[:, top]
-        keep = s > 1e-12 * (s.max() if len(s) else 1.0)
-        s, v = s[keep], v[:, keep]
-    else:
-        svd = mat.computeSVD(kk, computeU=False, rCond=1e-12)
-        s = np.array(svd.s.toArray())
-        v = np.array(svd.V.toArray()).reshape(size, -1)
+    svd = IndexedRowMatrix(rows).computeSVD(min(k, size), computeU=False,
+                                            rCond=math.sqrt(size * np.finfo(float).eps))
+    s = np.array(svd.s.toArray())
+    v = np.array(svd.V.toArray()).reshape(size, -1)
     rows.unpersist()
-    keep = s > 0
-    s, v = s[keep], v[:, keep]
     order = np.argsort(-s, kind="stable")
     s, v = s[order], v[:, order]
     for j in range(v.shape[1]):
@@ -86,9 +72,6 @@ def project(tfidf: DataFrame, ids: DataFrame, vocab: DataFrame, loadings, singul
     The loadings (vocabulary x topics, the fitted model) are broadcast once; each
     executor multiplies its documents' sparse rows by them in NumPy, batch by batch.
     """
-    import numpy as np
-    import pandas as pd
-
     size, k = loadings.shape
     spark = tfidf.sparkSession
     shared = spark.sparkContext.broadcast(np.asarray(loadings, dtype=float))

@@ -17,11 +17,10 @@ def labelled_view(spark: SparkSession, base_dir: str, seed: int = SEED,
                   test_fraction: float = TEST_FRACTION) -> DataFrame:
     """The analysis view with ``label`` (expired = 1) and the seeded ``split``.
 
-    Most jobs fit something on the training rows and then apply it to all rows, so the
-    view is kept (memory, spilling to disk) instead of being rebuilt for each pass.
+    The view is not cached: each job then reads only the columns that it uses.
     """
     view = sampling.label_loans(loan_view_table(spark, base_dir))
-    return sampling.stratified_split(view, test_fraction, seed).persist()
+    return sampling.stratified_split(view, test_fraction, seed)
 
 
 def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,21 +128,13 @@ SELECT id, label, country, loan_amount, terms_repayment_term FROM ({TRAINING_ROW
 """
 
 
-def top_countries(train: DataFrame, n: int = 4) -> list[str]:
-    """The ``n`` countries with the most training loans (ties by name)."""
-    rows = (train.where(F.col("country").isNotNull()).groupBy("country").count()
-            .orderBy(F.desc("count"), "country").limit(n).collect())
-    return [r["country"] for r in rows]
-
-
 def amount_distribution_by_country(spark: SparkSession, base_dir: str,
                                    countries: list[str] | None = None) -> DataFrame:
     """Quartiles and density of loan amount per chosen country and class. Without a
-    list, the four countries with the most training loans are chosen."""
+    list, every country is covered."""
     train = training_rows(spark, base_dir).select("country", "label", "loan_amount")
-    if countries is None:
-        countries = top_countries(train)
-    rows = train.where(F.col("country").isin(list(countries)))
+    rows = train.where(F.col("country").isNotNull() if countries is None
+                       else F.col("country").isin(list(countries)))
     long = rows.select("country", "label", F.col("loan_amount").cast("double").alias("value")) \
         .where(F.col("value").isNotNull())
     quart = profile.exact_quantiles(long, ["country", "label"], [0.25, 0.5, 0.75])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.operators import ingest
-from fundcast.operators.load import load_files
+from fundcast.operators.load import load_files, write_quarantine
 from fundcast.session import work_folder
 from fundcast.sources.store import LoanStore
 from fundcast.sources.tables import read_table
@@ -20,8 +20,13 @@ def detail_request_manifest(spark: SparkSession, base_dir: str,
 
 
 def quarantine_loan_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the detail rows that cannot be loaded, each with its reason, to a quarantine
+    folder in the shared work folder, and return what was written."""
     _, rejects = ingest.quarantine(read_table(spark, base_dir, "loan_details"))
-    return rejects.select("file_index", "batch", "fetched_at", "id", "reason")
+    folder = work_folder(spark, "quarantine")
+    write_quarantine(rejects, folder)
+    return spark.read.schema("batch int, fetched_at timestamp, id bigint, reason string, file_index int").parquet(
+        folder).select("file_index", "batch", "fetched_at", "id", "reason")
 
 
 def flatten_loan_details(spark: SparkSession, base_dir: str) -> DataFrame:

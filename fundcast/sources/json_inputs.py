@@ -23,13 +23,19 @@ def _file_number(path_col: Column) -> Column:
 
 
 def read_snapshots(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One row per ``loans_lenders`` element: file_index, position, id, lender_ids."""
-    raw = (spark.read.schema(SNAPSHOT_FILE).option("multiLine", True).json(path)
-           .select(_file_number(F.col("_metadata.file_name")).alias("file_index"),
+    """One row per ``loans_lenders`` element: file_index, position, id, lender_ids.
+
+    A file that does not parse gives one row with its text in ``_corrupt_record``.
+    """
+    schema = T.StructType(SNAPSHOT_FILE.fields + [T.StructField(CORRUPT, T.StringType())])
+    raw = (spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", CORRUPT).json(path)
+           .select(CORRUPT, _file_number(F.col("_metadata.file_name")).alias("file_index"),
                    F.posexplode_outer("loans_lenders").alias("position", "entry")))
-    return (raw.where(F.col("entry").isNotNull())
+    return (raw.where(F.col("entry").isNotNull() | F.col(CORRUPT).isNotNull())
             .select("file_index", F.col("position").cast("int").alias("position"),
-                    F.col("entry.id").alias("id"), F.col("entry.lender_ids").alias("lender_ids")))
+                    F.col("entry.id").alias("id"), F.col("entry.lender_ids").alias("lender_ids"),
+                    CORRUPT))
 
 
 def read_loan_details(spark: SparkSession, path: str | list[str],

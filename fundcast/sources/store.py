@@ -7,12 +7,11 @@ table returns the base rows followed by everything appended to the target folder
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fundcast.schemas import TABLES
 from fundcast.sources.sinks import append_table, conform
-from fundcast.sources.tables import read_table
+from fundcast.sources.tables import read_if_present, read_table
 
 STORED = ("loan", "loan_lender", "loan_borrower")
 
@@ -30,11 +29,9 @@ class LoanStore:
         parts = []
         if self.base_dir is not None:
             parts.append(conform(read_table(self.spark, self.base_dir, name), name))
-        try:
-            parts.append(conform(self.spark.read.schema(TABLES[name]).parquet(self.path(name)),
-                                 name))
-        except AnalysisException:
-            pass
+        added = read_if_present(self.spark, self.path(name), TABLES[name])
+        if added is not None:
+            parts.append(conform(added, name))
         if not parts:
             return self.spark.createDataFrame([], TABLES[name])
         out = parts[0]

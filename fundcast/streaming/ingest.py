@@ -12,13 +12,13 @@ however the input arrived or was split into micro-batches.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.operators.ingest import WINNER_ORDER, flatten_loans, has_loan_id, rejection_reason
 from fundcast.schemas import LOAN_TABLE
 from fundcast.sources.sinks import conform
+from fundcast.sources.tables import read_if_present
 
 RECORD = [f.name for f in LOAN_TABLE.fields if f.name not in ("id", "file_index")]
 
@@ -60,13 +60,10 @@ def start_ingest(stream: DataFrame, listed_ids: DataFrame, existing_ids: DataFra
     return load.start(), rejects.start()
 
 
-def loaded_loans(spark: SparkSession, stored: DataFrame, loan_folder: str) -> DataFrame:
-    """The stored loan table plus streamed new loans, one row per id (33 columns)."""
-    base = conform(stored, "loan")
-    try:
-        updates = spark.read.parquet(loan_folder)
-    except AnalysisException:
-        return base
+def new_loans(spark: SparkSession, stored: DataFrame, loan_folder: str) -> DataFrame:
+    """The streamed loans that ``stored`` does not hold yet, one row per id (33 columns)."""
+    updates = read_if_present(spark, loan_folder)
+    if updates is None:
+        return conform(stored, "loan").limit(0)
     best = updates.groupBy("id").agg(F.min(F.struct(*WINNER_ORDER, *RECORD)).alias("w"))
-    new = best.select("id", "w.*").join(base.select("id"), "id", "left_anti")
-    return base.unionByName(conform(new, "loan"))
+    return conform(best.select("id", "w.*").join(stored.select("id"), "id", "left_anti"), "loan")

@@ -8,11 +8,11 @@ progress is read, so late rows of any age are still counted exactly once.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.operators.ingest import has_loan_id, rejection_reason
+from fundcast.sources.tables import read_if_present
 
 
 def write_partials(batch: DataFrame, epoch: int, folder: str) -> None:
@@ -30,9 +30,8 @@ def write_partials(batch: DataFrame, epoch: int, folder: str) -> None:
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: rows_received, distinct_ids, rejected, batches, last_fetched_at."""
-    try:
-        counts = spark.read.parquet(f"{folder}/counts")
-    except AnalysisException:
+    counts = read_if_present(spark, f"{folder}/counts")
+    if counts is None:
         return spark.createDataFrame([], "file_index int, rows_received long, distinct_ids long, "
                                          "rejected long, batches long, last_fetched_at timestamp")
     per_file = counts.groupBy("file_index").agg(

@@ -54,3 +54,11 @@ def test_stream_progress_counts(spark, sf001):
                                                 file_glob="*.parquet", files_per_trigger=1).collect()
         assert {r.file_index: (r.rows_received, r.distinct_ids, r.batches, r.last_fetched_at) for r in got} == want
         assert {r.file_index: r.rejected for r in got} == {f: rej.get(f, 0) for f in want}
+
+
+def test_streams_read_folders_and_single_files_alike(spark, sf001, tmp_path):
+    for name in ("loan", "loan_snapshots", "loan_details"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (streams.stream_file_load_progress, streams.stream_ingest_loan_details):
+        one, many = (sorted(map(tuple, job(spark, d).collect()), key=str) for d in (sf001, str(tmp_path)))
+        assert one == many and one

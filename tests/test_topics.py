@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from fundcast.operators import topics
 
 
-@pytest.mark.parametrize("limit", [4096, 0])
-def test_lsa_matches_numpy_svd(spark, limit):
+def test_lsa_matches_numpy_svd(spark):
     rng = np.random.default_rng(5)
     rows = []
     dense = np.zeros((40, 12))
@@ -17,7 +16,7 @@ def test_lsa_matches_numpy_svd(spark, limit):
         for j in np.nonzero(dense[i])[0]:
             rows.append((i, f"t{j:02d}", float(dense[i, j])))
     tfidf = spark.createDataFrame(rows, "id long, token string, weight double")
-    vocab, v, s = topics.fit_lsa(tfidf, k=5, gramian_limit=limit)
+    vocab, v, s = topics.fit_lsa(tfidf, k=5)
     u_np, s_np, vt_np = np.linalg.svd(dense, full_matrices=False)
     assert s == pytest.approx(s_np[:5], rel=1e-6)
     ids = spark.createDataFrame([(i,) for i in range(41)], "id long")
@@ -36,3 +35,11 @@ def test_lsa_matches_numpy_svd(spark, limit):
                               "id long, topic int, value double"), tfidf, 40)
     expected = (dense @ vt_np[:5].T).var(axis=0).sum() / dense.var(axis=0).sum()
     assert ratio == pytest.approx(expected, rel=1e-6)
+
+
+def test_topics_never_exceed_the_rank(spark):
+    rng = np.random.default_rng(3)
+    dense = rng.random((30, 4)) @ rng.random((4, 12))
+    rows = [(i, f"t{j:02d}", float(dense[i, j])) for i in range(30) for j in range(12)]
+    _, v, s = topics.fit_lsa(spark.createDataFrame(rows, "id long, token string, weight double"), k=10)
+    assert len(s) == 4 and v.shape == (12, 4)
