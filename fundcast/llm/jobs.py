@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundcast.llm import (bin_packing, decontamination, language, personal_data, quality, secret_scan,
                           simhash, token_matrices, toxicity, warc)
+from fundcast.llm.support import saved
 from fundcast.sources.tables import read_table
 
 
@@ -120,9 +121,12 @@ def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
 
 
 def token_places(docs: DataFrame) -> DataFrame:
-    """The pieces of each document's tokens, with a checksum in place of the ids."""
+    """The pieces of each document's tokens, with a checksum in place of the ids.
+
+    They are written first, so that workers which hold a tokenizer do nothing else meanwhile.
+    """
     pieces = bin_packing.token_pieces(docs, _tokenizer("word_bpe_49k.json"))
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-places")
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 700_000
 # The tokenizer starts a new piece between a Latin letter or digit and one of these marks, so
 # a word with a mark at its end has the ids of the word and then those of the mark.
 _MARKED = re.compile(r".*[0-9A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]")
