@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fundcast.llm.support import map_rows, saved, slices
-from fundcast.llm.tokens import word_tokenizer
+from fundcast.llm.tokens import WordTokenizer
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
@@ -33,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     piece, start, length, ids`` with the ids as little-endian unsigned 32-bit integers.
     """
     def make():
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = WordTokenizer(tokenizer_path)
 
         def cut(batch: pa.RecordBatch) -> dict:
             out = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundcast.llm.support import arrow_schema, saved, slices
+from fundcast.llm.support import arrow_schema, in_small_batches, saved, slices
 
 WINDOW_WORDS = 10
 NEAR_WORDS = 20
@@ -67,7 +67,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([row], schema=arrow)
                 block += 1
 
-    return saved(docs.select("doc_id", "text").mapInArrow(index, INDEX), "positional-index")
+    return saved(in_small_batches(docs.select("doc_id", "text")).mapInArrow(index, INDEX), "positional-index")
 
 
 def _windows(items: list[tuple[str, list[bytes]]], size: int) -> dict[tuple, set[str]]:
@@ -137,7 +137,7 @@ def find_matches(index: DataFrame, items: DataFrame, window_words: int = WINDOW_
         number = {w: i for i, w in enumerate(terms)}
         query = spark.sparkContext.broadcast(
             (terms, [([number[w] for w in window], sorted(ids)) for window, ids in windows.items()]))
-        found.append(index.mapInArrow(_searcher(query, near_words), MATCHES))
+        found.append(in_small_batches(index).mapInArrow(_searcher(query, near_words), MATCHES))
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], MATCHES)
 
 

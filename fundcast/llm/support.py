@@ -23,6 +23,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+BATCH_BYTES = "8m"
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand Python about 8 MB at a time.
+
+    Texts vary from a few bytes to megabytes, so a batch of a fixed number of rows, or of
+    Spark's default size, could fill the memory beside the executor's heap.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]],
              schema: str) -> DataFrame:
     """Map Arrow batches of ``df`` with a function built once per task.
@@ -39,7 +52,7 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]]
             for part in slices(batch):
                 yield pa.RecordBatch.from_pydict(apply(part), schema=arrow)
 
-    return df.mapInArrow(run, schema)
+    return in_small_batches(df).mapInArrow(run, schema)
 
 
 def slices(batch: pa.RecordBatch, target_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from fundcast.llm.support import arrow_schema, saved, slices
-from fundcast.llm.tokens import word_tokenizer
+from fundcast.llm.support import arrow_schema, in_small_batches, saved, slices
+from fundcast.llm.tokens import WordTokenizer
 
 BLOCK_TOKENS = 4_000_000
 SCHEMA = ("sequence_id bigint, n_tokens int, id_bytes int, ids binary, cu_seqlens array<int>, "
@@ -80,7 +80,7 @@ def token_matrices(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     arrow = arrow_schema(SCHEMA)
 
     def pack(batches):
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = WordTokenizer(tokenizer_path)
         kind = np.dtype("<u2" if tokenizer.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         next_id = TaskContext.get().partitionId() << 32
 
@@ -112,4 +112,4 @@ def token_matrices(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
         if pieces:
             yield write(pieces)
 
-    return saved(docs.select("doc_id", "text").mapInArrow(pack, SCHEMA), "token-matrices")
+    return saved(in_small_batches(docs.select("doc_id", "text")).mapInArrow(pack, SCHEMA), "token-matrices")

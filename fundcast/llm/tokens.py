@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,17 +16,22 @@ CACHED_WORDS = 700_000
 _MARKED = re.compile(r".*[0-9A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]")
 
 
+@cache
+def _loaded(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     The tokenizer drops white space and encodes each word alone, so a text's ids are its
-    words' ids in order. Each distinct word is encoded once per worker; the cache is
+    words' ids in order. Each distinct word is encoded once per task; the cache is
     emptied when it holds ``cached_words`` words, which bounds memory and changes no id.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = _loaded(path)
         if self._ids("ab, a") != self._ids("ab") + self._ids(",") + self._ids("a"):
             raise ValueError(f"{path} does not encode each word alone")
         self.cached_words = cached_words
@@ -52,13 +58,3 @@ class WordTokenizer:
             known[word] = array("I", encoded.ids).tobytes()
         for word in marked:
             known[word] = known[word[:-1]] + known[word[-1]]
-
-
-_LOADED: dict[str, WordTokenizer] = {}
-
-
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer for ``path``, kept between tasks together with its cache."""
-    if path not in _LOADED:
-        _LOADED[path] = WordTokenizer(path)
-    return _LOADED[path]

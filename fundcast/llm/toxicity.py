@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundcast.llm.support import map_rows, saved
+from fundcast.llm.support import in_small_batches, map_rows, saved
 
 SAMPLE_DOCUMENTS = 4000
 MIN_STEM, MAX_STEM = 4, 10
@@ -216,6 +216,6 @@ def toxicity(docs: DataFrame, lexicon: Lexicon, name: str = "toxicity") -> DataF
 
     0.5 is the lexicon's threshold. Null and empty texts, and texts without a match, score 0.
     """
-    rate_of = rates(docs.sparkSession, lexicon, F.col("text"))
+    rate_of = rates(in_small_batches(docs).sparkSession, lexicon, F.col("text"))
     return docs.withColumn("_rate", rate_of).withColumn(
         name, F.col("_rate") / (F.col("_rate") + lexicon.threshold)).drop("_rate")

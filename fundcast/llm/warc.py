@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundcast.llm.support import arrow_schema, saved, slices
+from fundcast.llm.support import arrow_schema, in_small_batches, saved, slices
 from fundcast.session import work_folder
 
 ARCHIVE_BYTES = 256 << 20
@@ -124,7 +124,7 @@ def write_archives(pages: DataFrame, revisit_from_bytes: int = 0,
             if out:
                 out.close()
 
-    return saved(marked.mapInArrow(write, INDEX), "archive-index")
+    return saved(in_small_batches(marked).mapInArrow(write, INDEX), "archive-index")
 
 
 def read_ranges(places: list[tuple[int, int]], gap: int = GAP_BYTES,
