@@ -115,8 +115,12 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
-    """A lexicon from the labelled documents that are not held out."""
-    marked = labels.where(_remainder(5) != 0).select(F.col("doc_id").alias("_id"), "toxic")
+    """A lexicon from the labelled documents that are not held out.
+
+    The labels are sampled before they meet the texts, so that texts need not be shuffled.
+    """
+    usable = labels.where((_remainder(5) != 0) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    marked = saved(toxicity.balanced_sample(usable, "doc_id"), "toxicity-labels").withColumnRenamed("doc_id", "_id")
     return toxicity.fit(docs.select("doc_id", "text").join(marked, F.col("doc_id") == F.col("_id")))
 
 

@@ -126,6 +126,14 @@ def _counted(sample: DataFrame, make_counter, wanted: Column) -> dict[str, tuple
     return {r["term"]: (r["toxic"], r["clean"]) for r in counts.where(wanted).collect()}
 
 
+def balanced_sample(labelled: DataFrame, key: str, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """About ``sample_documents`` rows of each label in ``toxic``, chosen by the hash of ``key``."""
+    sizes = {r[0]: r[1] for r in labelled.groupBy("toxic").count().collect()}
+    share = {k: min(1.0, sample_documents / sizes.get(k, 1)) for k in (0, 1)}
+    place = F.pmod(F.xxhash64(key), F.lit(1_000_003)) / F.lit(1_000_003)
+    return labelled.where(place < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
+
+
 def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Lexicon:
     """Learn a lexicon from ``text`` and ``toxic`` (0 or 1) of labelled documents.
 
@@ -138,13 +146,7 @@ def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Lexico
     """
     known = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
         "text is not null and toxic in (0, 1)")
-    sizes = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return Lexicon({})
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / F.lit(1_000_003)
-    share = {k: min(1.0, sample_documents / n) for k, n in sizes.items()}
-    sample = saved(known.where(place < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])),
-                   "toxicity-sample")
+    sample = saved(balanced_sample(known, "text", sample_documents), "toxicity-sample")
     totals = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return Lexicon({})
