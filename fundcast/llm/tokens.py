@@ -11,6 +11,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 700_000
+# New words are encoded many at a time, with this word between them.
+_BETWEEN, _TOGETHER = "photographer", 128
 # The tokenizer starts a new piece between a Latin letter or digit and one of these marks, so
 # a word with a mark at its end has the ids of the word and then those of the mark.
 _MARKED = re.compile(r".*[0-9A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]")
@@ -34,6 +36,7 @@ class WordTokenizer:
         self.tokenizer = _loaded(path)
         if self._ids("ab, a") != self._ids("ab") + self._ids(",") + self._ids("a"):
             raise ValueError(f"{path} does not encode each word alone")
+        self.between = self._ids(_BETWEEN)
         self.cached_words = cached_words
         self.known: dict[str, bytes] = {"": b""}
 
@@ -54,7 +57,23 @@ class WordTokenizer:
         known, marked = self.known, [w for w in words if _MARKED.fullmatch(w)]
         plain = words.difference(marked).union(w[:-1] for w in marked).union(w[-1] for w in marked)
         plain = list(plain.difference(known))
-        for word, encoded in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            known[word] = array("I", encoded.ids).tobytes()
+        groups = [plain[i:i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
+        texts = [f" {_BETWEEN} ".join(group) for group in groups]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            known.update(zip(group, self._apart(group, encoded.ids)))
         for word in marked:
             known[word] = known[word[:-1]] + known[word[-1]]
+
+    def _apart(self, group: list[str], ids: list[int]) -> list[bytes]:
+        """The ids of each word of a group that was encoded as one text.
+
+        If the id between the words also occurs in one of them, they are encoded one by one.
+        """
+        if len(self.between) == 1 and ids.count(self.between[0]) == len(group) - 1:
+            whole, parts, start = array("I", ids).tobytes(), [], 0
+            for _ in group[1:]:
+                end = ids.index(self.between[0], start)
+                parts.append(whole[4 * start:4 * end])
+                start = end + 1
+            return [*parts, whole[4 * start:]]
+        return [array("I", self._ids(word)).tobytes() for word in group]
