@@ -93,6 +93,15 @@ def flatten_loans(details: DataFrame) -> DataFrame:
             .select(*cols, F.col("batch"), F.col("fetched_at")))
 
 
+def shown_values() -> Column:
+    """``shown``: the main values of a detail row, which decide between rows of one request."""
+    lat, lon = point_coordinates(F.col("location.geo.type"), F.col("location.geo.pairs"))
+    english = F.get(F.filter(F.col("description.texts"), lambda t: t["language"] == "en"), 0)
+    tags = F.coalesce(F.array_join(F.transform("tags", lambda t: t["name"]), " "), F.lit(""))
+    return F.struct("status", whole_amount(F.col("loan_amount")), wall_time(F.col("posted_date")), lat, lon,
+                    tags, english["text"], F.size("borrowers")).alias("shown")
+
+
 def explode_borrowers(details: DataFrame) -> DataFrame:
     """One row per borrower element of each detail row with a loan id, in list order."""
     return (details.where(has_loan_id(F.col("id")))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.operators import ingest
-from fundcast.operators.load import load_files, write_quarantine
+from fundcast.operators.load import load_files, load_new_rows, write_quarantine
 from fundcast.session import work_folder
+from fundcast.sources.json_inputs import CORRUPT, read_loan_details, read_snapshots
 from fundcast.sources.store import LoanStore
 from fundcast.sources.tables import read_table
 
@@ -60,18 +61,47 @@ def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
                                       read_table(spark, base_dir, "loan"))
 
 
-def ingest_loan_files(spark: SparkSession, base_dir: str, target_dir: str | None = None,
-                      files: list[int] | None = None) -> DataFrame:
-    """Load new listings and detail responses on top of the stored tables in
-    ``base_dir``; new rows go to ``target_dir`` (a fresh work folder by default).
-    Returns the loan table after the load."""
+def loaded_store(spark: SparkSession, base_dir: str, target_dir: str | None = None,
+                 files: list[int] | None = None) -> LoanStore:
+    """The stored tables in ``base_dir`` with all new listings and detail responses loaded on
+    top; new rows go to ``target_dir`` (a fresh work folder by default)."""
     target = target_dir or work_folder(spark, "ingest")
     store = LoanStore(spark, f"{target}/tables", base_dir)
     load_files(read_table(spark, base_dir, "loan_snapshots"),
                read_table(spark, base_dir, "loan_details"), store, f"{target}/quarantine",
                files)
-    return store.table("loan").select("id", "file_index", "status", "posted_date",
-                                      "loan_amount", "tag_text")
+    return store
+
+
+def ingest_loan_files(spark: SparkSession, base_dir: str, target_dir: str | None = None,
+                      files: list[int] | None = None) -> DataFrame:
+    """Load new loans, lenders and borrowers; returns the loan table after the load."""
+    return loaded_store(spark, base_dir, target_dir, files).table("loan").select(
+        "id", "file_index", "status", "posted_date", "loan_amount", "tag_text")
+
+
+def load_json_files(spark: SparkSession, snapshot_files: str, detail_files: str, store: LoanStore,
+                    quarantine_dir: str) -> DataFrame:
+    """Load raw JSON documents into ``store``; returns the loans that this run added.
+
+    ``snapshot_files`` and ``detail_files`` are folders as the readers in
+    ``sources.json_inputs`` expect them. A document that does not parse adds no rows; its
+    path is written to ``<quarantine_dir>/documents``, rejected detail rows to
+    ``<quarantine_dir>/rows``. ``borrowers_added`` is the length of a loan's borrower list,
+    ``lenders_added`` the number of its lender pairs that were not stored yet.
+    """
+    listed, details = read_snapshots(spark, snapshot_files), read_loan_details(spark, detail_files)
+    unreadable = [df.where(F.col(CORRUPT).isNotNull()).select("document") for df in (listed, details)]
+    unreadable[0].unionByName(unreadable[1]).write.mode("overwrite").parquet(f"{quarantine_dir}/documents")
+    listed, details = (df.where(F.col(CORRUPT).isNull()).drop(CORRUPT, "document").checkpoint()
+                       for df in (listed, details))
+    winners, added = load_new_rows(listed, details, store, f"{quarantine_dir}/rows")
+    lenders = added["loan_lender"].groupBy(F.col("loan_id").alias("id")).agg(F.count(F.lit(1)).alias("_lenders"))
+    borrowers = winners.select("id", F.coalesce(F.size("borrowers"), F.lit(0)).alias("_borrowers"))
+    return added["loan"].join(borrowers, "id").join(lenders, "id", "left").select(
+        "id", "file_index", "status", "loan_amount", "posted_date", "location_geo_lat", "location_geo_long",
+        "tag_text", "description_en", F.greatest("_borrowers", F.lit(0)).cast("long").alias("borrowers_added"),
+        F.coalesce("_lenders", F.lit(0)).alias("lenders_added"))
 
 
 QUARANTINE_LOAN_DETAILS_SQL = r"""
@@ -108,7 +138,7 @@ GROUP BY s.file_index, s.position, s.id
 """
 
 # Rows that pass quarantine, stated directly.
-_GOOD_DETAILS_SQL = QUARANTINE_LOAN_DETAILS_SQL.replace(
+GOOD_DETAILS_SQL = QUARANTINE_LOAN_DETAILS_SQL.replace(
     "SELECT file_index, batch, fetched_at, id,\n       CASE WHEN id IS NULL OR id = 0 THEN 'missing_id' ELSE 'bad_timestamp' END AS reason\nFROM loan_details\nWHERE",
     "SELECT * FROM loan_details WHERE NOT coalesce(", 1).rstrip() + ", false)"
 
@@ -117,7 +147,7 @@ SELECT id, arg_min(file_index, (file_index, fetched_at, batch)) AS file_index,
        arg_min(batch, (file_index, fetched_at, batch)) AS batch,
        arg_min(fetched_at, (file_index, fetched_at, batch)) AS fetched_at,
        count(*)::BIGINT AS copies
-FROM ({_GOOD_DETAILS_SQL}) g
+FROM ({GOOD_DETAILS_SQL}) g
 WHERE id NOT IN (SELECT id FROM loan)
 GROUP BY id
 """

@@ -48,9 +48,6 @@ LOAN_DETAIL = _struct(
     ("borrowers", T.ArrayType(BORROWER)),
 )
 
-# A detail response document: {"loans": [...]}.
-DETAIL_RESPONSE = _struct(("loans", T.ArrayType(LOAN_DETAIL)))
-
 # Detail rows as stored after fetching: request coordinates, then the loan fields.
 LOAN_DETAILS_TABLE = T.StructType(
     [T.StructField("file_index", _I, True), T.StructField("batch", _I, True),

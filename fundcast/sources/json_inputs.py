@@ -1,9 +1,11 @@
 """Raw JSON inputs: snapshot listings and saved detail responses.
 
-Snapshot files are numbered ``<file_index>.json`` and hold one object
-``{"loans_lenders": [{"id": ..., "lender_ids": [...]}, ...]}``. Detail responses
-hold ``{"loans": [...]}``. Both are read with explicit schemas; a document that is
-not valid JSON is kept as a corrupt record so the load can quarantine it.
+A snapshot file holds one object ``{"loans_lenders": [{"id": ..., "lender_ids": [...]}, ...]}``
+and is named ``<file_index>.json``. A detail response holds ``{"loans": [...]}`` and is named
+``<file_index>/<batch>.json``. The numbers may also stand in folder names, as Spark writes
+them: ``file_index=<n>/part-...`` and ``file_index=<n>/batch=<m>/part-...``. Both are read with
+explicit schemas; a document that is not valid JSON gives no loans but one row with its text
+in ``_corrupt_record`` and its path in ``document``, so the load can set it aside.
 """
 
 from __future__ import annotations
@@ -12,51 +14,55 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fundcast.schemas import DETAIL_RESPONSE, SNAPSHOT_FILE
+from fundcast.schemas import LOAN_DETAIL, SNAPSHOT_FILE
 
 CORRUPT = "_corrupt_record"
 
 
-def _file_number(path_col: Column) -> Column:
-    """The number in a file name like ``.../123.json`` (NULL if there is none)."""
-    return F.regexp_extract(path_col, r"(\d+)\.json[^/]*$", 1).try_cast("int")
+_NAME_END = r"(?:\.json[^/]*|/part-[^/]*)$"
 
 
-def read_snapshots(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One row per ``loans_lenders`` element: file_index, position, id, lender_ids.
+def _number(pattern: str) -> Column:
+    """The number that ``pattern`` finds in a document's path (NULL if there is none)."""
+    return F.regexp_extract(F.col("_metadata.file_path"), pattern, 1).try_cast("int")
 
-    A file that does not parse gives one row with its text in ``_corrupt_record``.
-    """
-    schema = T.StructType(SNAPSHOT_FILE.fields + [T.StructField(CORRUPT, T.StringType())])
-    raw = (spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).json(path)
-           .select(CORRUPT, _file_number(F.col("_metadata.file_name")).alias("file_index"),
-                   F.posexplode_outer("loans_lenders").alias("position", "entry")))
+
+def _documents(spark: SparkSession, path: str | list[str], fields: list[T.StructField]) -> DataFrame:
+    """One row per document, with its text in ``_corrupt_record`` if it does not parse."""
+    schema = T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+    return (spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE")
+            .option("recursiveFileLookup", True).option("columnNameOfCorruptRecord", CORRUPT).json(path))
+
+
+def _elements(items: str) -> Column:
+    """The elements of a document's list; none if the document does not parse."""
+    return F.when(F.col(CORRUPT).isNull(), F.col(items))
+
+
+def read_snapshots(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """One row per ``loans_lenders`` element: file_index, position, id, lender_ids."""
+    raw = _documents(spark, path, SNAPSHOT_FILE.fields).select(
+        CORRUPT, _number(r"(\d+)" + _NAME_END).alias("file_index"),
+        F.col("_metadata.file_path").alias("document"),
+        F.posexplode_outer(_elements("loans_lenders")).alias("position", "entry"))
     return (raw.where(F.col("entry").isNotNull() | F.col(CORRUPT).isNotNull())
             .select("file_index", F.col("position").cast("int").alias("position"),
                     F.col("entry.id").alias("id"), F.col("entry.lender_ids").alias("lender_ids"),
-                    CORRUPT))
+                    CORRUPT, "document"))
 
 
-def read_loan_details(spark: SparkSession, path: str | list[str],
-                      batch_from_name: bool = True) -> DataFrame:
+def read_loan_details(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per loan of saved detail responses.
 
-    Files are expected as ``<file_index>/<batch>.json`` (or any name ending in the
-    batch number); ``fetched_at`` is the file's modification time. Documents that do
-    not parse give one row with NULL loan fields and ``_corrupt_record`` set.
+    ``fetched_at`` is the loan's own field of that name, or else the time at which its
+    document was written.
     """
-    schema = T.StructType(DETAIL_RESPONSE.fields + [T.StructField(CORRUPT, T.StringType())])
-    docs = (spark.read.schema(schema).option("multiLine", True)
-            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-            .json(path))
-    docs = docs.select(
-        "*",
-        F.regexp_extract(F.col("_metadata.file_path"), r"/(\d+)/[^/]*$", 1)
-        .try_cast("int").alias("file_index"),
-        (_file_number(F.col("_metadata.file_name")) if batch_from_name
-         else F.lit(None).cast("int")).alias("batch"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"))
-    return docs.select("file_index", "batch", "fetched_at", CORRUPT,
-                       F.explode_outer("loans").alias("loan")).select(
-        "file_index", "batch", "fetched_at", CORRUPT, "loan.*")
+    loan = T.StructType([*LOAN_DETAIL.fields, T.StructField("fetched_at", T.TimestampType())])
+    docs = _documents(spark, path, [T.StructField("loans", T.ArrayType(loan))]).select(
+        CORRUPT, _number(r"(\d+)/[^/]*?\d+" + _NAME_END).alias("file_index"),
+        _number(r"(\d+)" + _NAME_END).alias("batch"), F.col("_metadata.file_path").alias("document"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.explode_outer(_elements("loans")).alias("loan"))
+    return docs.where(F.col("loan").isNotNull() | F.col(CORRUPT).isNotNull()).select(
+        "file_index", "batch", F.coalesce("loan.fetched_at", "written_at").alias("fetched_at"),
+        *[f"loan.{c}" for c in LOAN_DETAIL.fieldNames()], CORRUPT, "document")
