@@ -18,9 +18,13 @@ from fundcast.sources.tables import read_table
 
 
 def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id``, null included, is not among the dropped ones."""
-    dropped = saved(dropped.select(F.col("doc_id").alias("_dropped")).distinct(), name)
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+    """The rows of ``docs`` whose ``doc_id`` and text are not those of a dropped one.
+
+    Ids can be missing or repeated, so an id alone would take other documents along.
+    """
+    dropped = saved(dropped.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), name)
+    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id"))
+                     & (F.xxhash64("text") == F.col("_hash")), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat that id stay with it. A document without an id goes if its group has one.
+    Rows of the group that repeat that id stay with it. A document without an id goes if its group has one.
     """
     groups = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
     return _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))), "duplicates")

@@ -25,8 +25,8 @@ NEAR_WORDS = 20
 # Positions left free between two documents of a block, so that no match crosses them.
 GAP = 1000
 QUERY_WORDS = 500_000
-INDEX = ("block bigint, doc_ids array<bigint>, n_words array<bigint>, first_positions array<bigint>, "
-         "terms array<binary>, term_counts array<int>, gaps binary")
+INDEX = ("block bigint, doc_ids array<bigint>, text_hashes array<bigint>, n_words array<bigint>, "
+         "first_positions array<bigint>, terms array<binary>, term_counts array<int>, gaps binary")
 MATCHES = ("block bigint, doc_number int, item_id string, kind string, first_word bigint, "
            "end_word bigint")
 # Words are runs of digits, letters a-z and anything beyond ASCII, after lower-casing A-Z.
@@ -60,14 +60,16 @@ def build_index(docs: DataFrame) -> DataFrame:
                 ids = np.fromiter(map(number.__getitem__, words), np.int32, len(words))
                 positions = np.arange(len(words)) + np.repeat(GAP * np.arange(len(texts)), counts)
                 by_word = positions[np.argsort(ids, kind="stable")].astype("<i4")
-                row = {"block": block, "doc_ids": part["doc_id"].to_pylist(), "n_words": counts,
+                row = {"block": block, "doc_ids": part["doc_id"].to_pylist(),
+                       "text_hashes": part["text_hash"].to_pylist(), "n_words": counts,
                        "first_positions": first, "terms": list(number),
                        "term_counts": np.bincount(ids, minlength=len(number)),
                        "gaps": np.diff(by_word, prepend=np.int32(0)).tobytes()}
                 yield pa.RecordBatch.from_pylist([row], schema=arrow)
                 block += 1
 
-    return saved(in_small_batches(docs.select("doc_id", "text")).mapInArrow(index, INDEX), "positional-index")
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return saved(in_small_batches(hashed).mapInArrow(index, INDEX), "positional-index")
 
 
 def _windows(items: list[tuple[str, list[bytes]]], size: int) -> dict[tuple, set[str]]:
@@ -200,10 +202,11 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
                   near_words: int = NEAR_WORDS) -> DataFrame:
     """How much of each document repeats test items.
 
-    Returns for every row of ``docs`` its ``doc_id``, ``n_words``, ``n_hit`` (words inside an
-    exact occurrence of a window), ``item_ids`` (sorted, of the items found) and
-    ``near_item_ids`` (items only found with their words close together). Documents without
-    words, or an empty table of items, have no hits.
+    Returns for every row of ``docs`` its ``doc_id``, ``text_hash`` (which tells rows with
+    one id, or none, apart), ``n_words``, ``n_hit`` (words inside an exact occurrence of a
+    window), ``item_ids`` (sorted, of the items found) and ``near_item_ids`` (items only found
+    with their words close together). Documents without words, or an empty table of items,
+    have no hits.
     """
     index = build_index(docs)
     matches = saved(find_matches(index, items, window_words, near_words), "phrase-matches")
@@ -216,12 +219,13 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
         "spans", lambda s: F.sequence(s["first_word"], s["end_word"] - 1)))))
     by_doc = by_doc.select(F.col("block").alias("_block"), F.col("doc_number").alias("_number"),
                            hit.cast("long").alias("n_hit"), "item_ids", "near_item_ids")
-    every = index.select("block", F.posexplode(F.arrays_zip("doc_ids", "n_words"))
+    every = index.select("block", F.posexplode(F.arrays_zip("doc_ids", "text_hashes", "n_words"))
                          .alias("doc_number", "doc"))
     none = F.array().cast("array<string>")
     return every.join(by_doc, (F.col("block") == F.col("_block"))
                       & (F.col("doc_number") == F.col("_number")), "left").select(
-        F.col("doc.doc_ids").alias("doc_id"), F.col("doc.n_words").alias("n_words"),
+        F.col("doc.doc_ids").alias("doc_id"), F.col("doc.text_hashes").alias("text_hash"),
+        F.col("doc.n_words").alias("n_words"),
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("item_ids", none).alias("item_ids"),
         F.coalesce("near_item_ids", none).alias("near_item_ids"))

@@ -46,16 +46,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fp`` of every row of ``docs``; null text has no words."""
+    """``doc_id``, ``text_hash`` and signed 64-bit ``fp`` of every row; null text has no words."""
     def make():
         def of(batch: pa.RecordBatch) -> dict:
             found = np.array([fingerprint(t, shingle_words) for t in batch["text"].to_pylist()],
                              np.uint64)
-            return {"doc_id": batch["doc_id"].cast(pa.int64()), "fp": found.view(np.int64)}
+            return {"doc_id": batch["doc_id"].cast(pa.int64()), "text_hash": batch["text_hash"],
+                    "fp": found.view(np.int64)}
 
         return of
 
-    return map_rows(docs.select("doc_id", "text"), make, "doc_id bigint, fp bigint")
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return map_rows(hashed, make, "doc_id bigint, text_hash bigint, fp bigint")
 
 
 def position_sets(shared: int) -> list[tuple[int, ...]]:
@@ -146,7 +148,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id, fp, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, text_hash, fp, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over fingerprints at
     most ``max_distance`` bits apart. Documents without words share fingerprint 0 and are
@@ -161,4 +163,4 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         "fp", "first", F.coalesce("component", "fp").alias("component"))
     least = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     named = labelled.join(least, "component").select(F.col("fp").alias("_fp"), "component_id")
-    return marked.join(named, marked["fp"] == named["_fp"]).select("doc_id", "fp", "component_id")
+    return marked.join(named, marked["fp"] == named["_fp"]).select("doc_id", "text_hash", "fp", "component_id")
