@@ -30,8 +30,13 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "sec
              "token": 0.8, "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "private": 0.5,
              "auth": 0.6, "key": 0.5, "access": 0.3, "signing": 0.4, "encryption": 0.4}
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_PAIR = re.compile(r"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]{0,99}+)["']?[ \t]{0,9}(?::=|=>|=(?!=)|:(?!:))[ \t]{0,9}
-    (?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){}\[\]]+))""", re.VERBOSE)
+# A declared type: names with their brackets, joined by "|", as in "str | None" or "&'static str".
+_TYPE_PART = r"(?:[A-Za-z_][\w.]*+(?:::[\w.]++)*+)?+(?>[\[<](?:[^=\n:]|::)*[\]>])?+[?!]?+"
+_TYPE = rf"(?:&'\w++[ \t]++|[&*])*+{_TYPE_PART}(?:[ \t]*+\|[ \t]*+{_TYPE_PART})*+"
+_PAIR = re.compile(rf"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]{{0,99}}+)["']?
+    (?:\[\w*+\](?=[ \t]*+=[ \t]*+["']))?+[ \t]*+
+    (?:(?::[ \t]*+{_TYPE}|string\b)(?:[ \t]++=(?![=>])|=(?=[ \t]*+["']))|:=|=>|=(?!=)|:(?!:))[ \t]*+
+    (?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){{}}\[\]]+))""", re.VERBOSE)
 
 
 def known_formats(text: str) -> list[tuple[int, int, str]]:

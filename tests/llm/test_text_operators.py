@@ -187,6 +187,17 @@ def test_secrets_follow_assignments():
     assert secret_scan.scan_text(None) == secret_scan.scan_text("") == []
 
 
+@pytest.mark.parametrize("line", [
+    'db_pwd{blanks}= "{value}"', 'db_pwd ={blanks}"{value}"', "db_pwd\t\t:{blanks}{value}",
+    'auth_credential: str = "{value}"', "auth_credential:string='{value}'", 'db_pwd: str | None = "{value}"',
+    'db_pwd: Optional[Union[str, bytes]] = "{value}"', "const DB_PWD: &'static str = \"{value}\";",
+    'var dbPwd string = "{value}"', 'char db_pwd[] = "{value}";', "db_pwd: {value} user = someone",
+    "db_pwd: {value}= # padded", 'def f(a: dict[str, int], db_pwd: str = "{value}"):'])
+def test_secrets_in_aligned_and_typed_assignments(line):
+    text = line.format(blanks=" " * 40, value="q8Zr5Wn2Lk7Xv1")
+    assert [text[a:b].rstrip("=") for a, b, _ in secret_scan.scan_text(text)] == ["q8Zr5Wn2Lk7Xv1"]
+
+
 def test_known_secret_formats(spark):
     texts = ["TOKEN: abcdefgh12 é AKIA" + "A1" * 6, "paſsword=12345678", "api_key='short' apikey = \"longenough\"",
              "f" * 31 + " " + "0a" * 16 + "Z", "AKIAshort AKIA123", None]
