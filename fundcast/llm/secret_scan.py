@@ -61,7 +61,7 @@ def literal_weight(literal: str) -> float:
     if len(literal) < 8 or re.search(r"\s|^[<${%]", literal):
         return 0.0
     n = len(literal)
-    bits = -sum(c / n * math.log2(c / n) for c in Counter(literal[:4096]).values())
+    bits = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
     return min(1.0, max(0.0, bits) / 3)
 
 
@@ -73,14 +73,18 @@ def assigned_literals(text: str, min_score: float = MIN_SCORE) -> list[tuple[int
     (0.5 + its own weight); from ``min_score`` on it is a secret.
     """
     constants: dict[str, tuple[int, int]] = {}
+    own_weight: dict[tuple[int, int], float] = {}  # a long literal with many names is weighed once
     found: dict[tuple[int, int], float] = {}
     for m in _PAIR.finditer(text):
         kind = m.lastgroup
         span = constants.get(m[kind]) if kind == "bare" else None
         span = span or m.span(kind)
         constants[m["name"]] = span
-        if (name := name_weight(m["name"])) and (own := literal_weight(text[slice(*span)])):
-            found[span] = max(found.get(span, 0.0), name * (0.5 + own))
+        if name := name_weight(m["name"]):
+            if span not in own_weight:
+                own_weight[span] = literal_weight(text[slice(*span)])
+            if own := own_weight[span]:
+                found[span] = max(found.get(span, 0.0), name * (0.5 + own))
     return [(*span, "literal") for span, score in found.items() if score >= min_score]
 
 

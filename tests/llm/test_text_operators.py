@@ -198,6 +198,12 @@ def test_secrets_in_aligned_and_typed_assignments(line):
     assert [text[a:b].rstrip("=") for a, b, _ in secret_scan.scan_text(text)] == ["q8Zr5Wn2Lk7Xv1"]
 
 
+@pytest.mark.parametrize("size", [100, 30_000, 1_000_000])
+def test_long_secrets_weigh_as_much_as_short_ones(size):
+    value = base64.b64encode(random.Random(1).randbytes(size)).decode()
+    assert secret_scan.scan_text(f'private_key = "{value}"') == [(15, 15 + len(value), "literal")]
+
+
 def test_known_secret_formats(spark):
     texts = ["TOKEN: abcdefgh12 é AKIA" + "A1" * 6, "paſsword=12345678", "api_key='short' apikey = \"longenough\"",
              "f" * 31 + " " + "0a" * 16 + "Z", "AKIAshort AKIA123", None]
