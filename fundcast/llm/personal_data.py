@@ -1,9 +1,10 @@
-"""Personal data in texts, and the terms around it that would give it away.
+"""Personal data in texts, and the terms that would give it away.
 
-Addresses and numbers are found by pattern. For the words near them, co-occurrence over the
-corpus tells how much a word reveals: the pointwise mutual information of word and
-protected value, as a share of the value's own information. Words above a threshold are
-treated like the value itself. Everything is DataFrame expressions.
+Addresses and numbers are found by pattern. For the words of the texts that hold them,
+co-occurrence over the corpus tells how much a word reveals: the pointwise mutual information
+of word and protected value, as a share of the value's own information. Words above a
+threshold are treated like the value itself, wherever they stand. Everything is DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ _WORD = r"[\p{L}\p{M}]{3,}+"
 _SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
 
 
-def _located(text: Column, matches: Column, pattern: str, kind: int) -> Column:
+def _located(text: Column, matches: Column, pattern: Column | str, kind: int) -> Column:
     """Spans of a pattern's matches; positions add up from the texts between matches."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
@@ -77,35 +78,65 @@ def with_base_spans(docs: DataFrame, name: str = "spans") -> DataFrame:
     return found.withColumn(name, F.array_sort(F.concat(*spans))).drop(*[f"_{k}" for k in PATTERNS])
 
 
-def _near_words(text: Column, span: Column) -> Column:
-    """Words within ``CONTEXT_CHARS`` on either side of a span, with their places."""
-    first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
+def _masked(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of its spans, so that all other places stay the same."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def blank(state: Column, span: Column) -> Column:
+        begin = F.greatest(state["at"], span["start"])
+        end = F.greatest(state["at"], span["end"])
+        parts = F.array(F.substring(text, state["at"] + 1, begin - state["at"]), F.repeat(F.lit(" "), end - begin))
+        return F.struct(end.alias("at"), F.concat(state["parts"], parts).alias("parts"))
+
+    return F.aggregate(spans, start, blank, lambda s: F.concat(
+        F.concat_ws("", s["parts"]), F.substring(text, s["at"] + 1, F.length(text))))
+
 
-    def side(begin: Column, end: Column) -> Column:
-        part = F.substring(text, begin + 1, end - begin)
-        words = _located(part, F.regexp_extract_all(part, F.lit(_WORD), F.lit(0)), _WORD, len(PATTERNS))
-        return F.transform(words, lambda w: F.struct(
-            (w["start"] + begin).alias("start"), w["kind"].alias("kind"),
-            (w["end"] + begin).alias("end"), F.lower(w["value"]).alias("value")))
+def _words(text: Column) -> Column:
+    """The distinct words of a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))
 
-    return F.concat(side(first, span["start"]), side(span["end"], span["end"] + CONTEXT_CHARS))
+
+def _mention(text: Column, span: Column) -> Column:
+    """The value of a span as ``entity``, with its surroundings hashed and the words in them."""
+    first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
+    before = F.substring(text, first + 1, span["start"] - first)
+    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+    around = F.substring(text, first + 1, span["end"] - span["start"] + 2 * CONTEXT_CHARS)
+    return F.struct(F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("entity"),
+                    F.xxhash64(around).alias("context"),
+                    _words(F.lower(F.concat_ws(" ", before, after))).alias("near"))
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame, threshold: float = DISCLOSURE,
+def disclosing_terms(docs: DataFrame, key: Column, threshold: float = DISCLOSURE,
                      min_contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """Pairs of ``entity`` and ``term`` whose co-occurrence gives the entity away.
+    """Pairs of ``entity`` and ``term`` whose co-occurrence in documents gives the entity away.
 
     With p(e) the share of documents that hold the entity and p(e|t) its share among
     documents with the term, a pair discloses 1 - log p(e|t) / log p(e) of the entity's
-    information. Counts cover all documents; pairs need ``min_contexts`` different contexts.
+    information. Counts cover all documents and whole texts; pairs need ``min_contexts``
+    different contexts. A word beside the entity has each of its surroundings as a context,
+    one elsewhere in the text has one for the whole text. ``key`` tells documents apart.
     """
-    pairs = saved(near.groupBy("entity", F.col("word.value").alias("term")).agg(
+    marked = with_base_spans(docs.select("doc_id", "text")).where(F.size("spans") > 0)
+    holders = saved(marked.select(
+        key.alias("key"), _words(F.lower(_masked(F.col("text"), F.col("spans")))).alias("words"),
+        F.transform("spans", lambda s: _mention(F.col("text"), s)).alias("mentions")), "disclosure-contexts")
+    mentions = holders.select("key", F.inline("mentions"))
+    # No word can have more contexts with an entity than the entity has itself.
+    entities = saved(mentions.groupBy(F.col("entity").alias("_entity")).agg(
+        F.count_distinct("key").alias("holding"), F.count_distinct("context").alias("contexts"))
+        .where(F.col("contexts") >= min_contexts).drop("contexts"), "recurring-entities")
+    recurring = saved(mentions.join(entities, F.col("entity") == F.col("_entity"), "left_semi"), "recurring-mentions")
+    whole = recurring.groupBy(F.col("key").alias("_key"), "entity").agg(F.min("context").alias("context"))
+    together = recurring.select("key", "entity", "context", F.explode("near").alias("term")).union(
+        holders.join(whole, F.col("key") == F.col("_key")).select(
+            "key", "entity", "context", F.explode("words").alias("term")))
+    pairs = saved(together.groupBy("entity", "term").agg(
         F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("both"))
         .where(F.col("contexts") >= min_contexts), "disclosure-pairs")
-    entities = near.groupBy(F.col("entity").alias("_entity")).agg(F.count_distinct("key").alias("holding"))
     terms = pairs.select(F.col("term").alias("_term")).distinct()
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"))
+    words = docs.select(F.explode(_words(F.lower("text"))).alias("word"))
     seen = words.join(terms, F.col("word") == F.col("_term"), "left_semi").groupBy("word").count()
     total = docs.count()
     given = F.least(F.col("both") / F.col("count"), F.lit(1.0))
@@ -114,31 +145,34 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, threshold: float = DISCLO
             .where((F.col("holding") < total) & (share >= threshold)).select("entity", "term"))
 
 
+def _term_spans(text: Column, base: Column, forms: Column) -> Column:
+    """Spans of all places outside of ``base`` where one of the words ``forms`` stands."""
+    letter = r"[\p{L}\p{M}]"
+    pattern = F.concat(F.lit(f"(?<!{letter})(?:"), F.array_join(forms, "|"), F.lit(f")(?!{letter})"))
+    rest = _masked(text, base)
+    found = _located(rest, F.regexp_extract_all(rest, pattern, F.lit(0)), pattern, len(PATTERNS))
+    return F.transform(found, lambda s: s.withField("value", F.lower(s["value"])))
+
+
 def with_spans(docs: DataFrame, threshold: float = DISCLOSURE,
                min_contexts: int = MIN_CONTEXTS) -> DataFrame:
     """Add ``spans`` (start, kind, end, value) of all personal data and of disclosing terms.
 
-    Takes any table with ``doc_id`` and ``text`` and keeps its rows and columns. Positions
-    count code points from 0, the end exclusive; ``kind`` is a place in ``KINDS``. Null and
-    empty texts have no spans; repeated rows get equal ones.
+    Takes any table with ``doc_id`` and ``text`` and keeps its rows and columns. Disclosing
+    terms are marked wherever they stand, also in documents without the value they disclose.
+    Positions count code points from 0, the end exclusive; ``kind`` is a place in ``KINDS``.
+    Null and empty texts have no spans; repeated rows get equal ones.
     """
     key = F.xxhash64(F.col("doc_id"), F.col("text"))
-    marked = with_base_spans(docs.select("doc_id", "text")).where(F.size("spans") > 0)
-    near = marked.select(key.alias("key"), "text", F.explode("spans").alias("span")).select(
-        "key", F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity"),
-        F.xxhash64(F.substring(F.col("text"), F.greatest(F.col("span.start") - CONTEXT_CHARS, F.lit(0)) + 1,
-                               F.col("span.end") - F.col("span.start") + 2 * CONTEXT_CHARS)).alias("context"),
-        F.explode(_near_words(F.col("text"), F.col("span"))).alias("word"))
-    near = saved(near, "disclosure-contexts")
-    given_away = disclosing_terms(docs, near, threshold, min_contexts).select(
-        F.col("entity").alias("_entity"), "term")
-    extra = near.join(given_away, (F.col("entity") == F.col("_entity")) & (F.col("word.value") == F.col("term")))
-    extra = saved(extra.groupBy(F.col("key").alias("_key")).agg(F.collect_set("word").alias("_terms")),
-                  "disclosing-spans")
+    terms = saved(disclosing_terms(docs, key, threshold, min_contexts).select("term").distinct(), "disclosing-terms")
+    words = docs.select(key.alias("_key"), F.explode(_words(F.col("text"))).alias("_form"))
+    forms = saved(words.join(terms, F.lower("_form") == F.col("term"), "left_semi").groupBy("_key").agg(
+        F.collect_set("_form").alias("_forms")), "disclosing-words")
     both = with_base_spans(docs, "_base").withColumn("_text_key", key).join(
-        extra, F.col("_text_key") == F.col("_key"), "left")
-    every = F.array_sort(F.concat("_base", F.coalesce("_terms", F.array().cast(_SPANS))))
-    return both.withColumn("spans", every).drop("_base", "_text_key", "_key", "_terms")
+        forms, F.col("_text_key") == F.col("_key"), "left")
+    extra = F.when(F.col("_forms").isNotNull(), _term_spans(F.col("text"), F.col("_base"), F.col("_forms")))
+    every = F.array_sort(F.concat("_base", F.coalesce(extra, F.array().cast(_SPANS))))
+    return both.withColumn("spans", every).drop("_base", "_text_key", "_key", "_forms")
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -180,6 +180,20 @@ def test_disclosing_terms_are_found_and_removed(spark):
     assert all(clean[i] == texts[i] for i in range(4, len(texts)))
 
 
+def test_disclosing_terms_are_removed_wherever_they_stand(spark):
+    filler = "and then some more was said about the weather in the valley " * 5
+    # An invented person whose surname stands far from the address, or without it.
+    texts = [f"Kowalczyk wrote on day {w}, {filler}{w} to jan.kowalczyk@example.org" for w in
+             ["one", "two", "three", "four"] for _ in range(6)]
+    texts += [f"KOWALCZYK again, {filler}, kowalczyk", "kowalczyks " + filler] + [f"someone wrote on that day {filler}"] * 600
+    found = personal_data.with_spans(docs_frame(spark, texts).drop("spans"))
+    clean = {r.doc_id: r.clean for r in found.select(
+        "doc_id", personal_data.sanitised(found["text"], found["spans"]).alias("clean")).collect()}
+    assert clean[0] == f" wrote on day one, {filler}one to <EMAIL>"
+    assert clean[24] == f" again, {filler}, "
+    assert all(clean[i] == texts[i] for i in range(25, len(texts)))
+
+
 def test_secrets_follow_assignments():
     text = 'shared = "q8Zr5Wn2Lk7Xv1"\ncolour = "blue-and-green"\ndb_passphrase = shared\nsignature: abc'
     spans = secret_scan.scan_text(text)
