@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon, matched after undoing common disguises.
 
 Texts are folded first: look-alike letters and digits become the Latin letters they stand
-for. An Aho-Corasick automaton then finds all lexicon entries at word starts in one pass.
+for, and letters of scripts without spaces become words of their own. An Aho-Corasick
+automaton then finds all lexicon entries at word starts in one pass.
 Phrases in which an entry is harmless take its weight back, and the sum is set in relation
 to the length of the text.
 """
@@ -26,12 +27,16 @@ from fundcast.llm.support import in_small_batches, map_rows, saved
 
 SAMPLE_DOCUMENTS = 4000
 MIN_STEM, MAX_STEM = 4, 10
+MAX_RUN = 4
 MIN_DOCUMENTS = 5
 MIN_RATIO = 9
 
 # Letters that look like Latin ones, and digits and signs used in their place.
 LOOKS_LIKE = dict(zip("абвгеёзіјкмнорѕтухԁһԛԝαβεηικνορτυχω", "a6breesijkmhopstyxdhqwabeniknoptuxw"))
 STANDS_FOR = dict(zip("013457@$!", "oieastasi"))
+# Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Han.
+_UNSPACED = "[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\U00020000-\U0003ffff]"
+_RUN = re.compile(f"(?:{_UNSPACED} )+")
 
 
 class _Folding(dict):
@@ -44,6 +49,8 @@ class _Folding(dict):
         base = "".join(LOOKS_LIKE.get(c, c) for c in base.lower())
         self[code] = base if base.isalpha() else "" if unicodedata.category(chr(code)) in (
             "Cf", "Mn") else " "
+        if re.search(_UNSPACED, self[code]):
+            self[code] = f" {' '.join(base)} "
         return self[code]
 
 
@@ -57,8 +64,9 @@ def folded(text: str | None) -> str:
 
 @dataclass
 class Lexicon:
-    """Word beginnings with their weights, harmless phrases, and the rate that marks a text.
+    """Entries with their weights, harmless phrases, and the rate that marks a text.
 
+    An entry is the beginning of a word or, with a blank at its end, one or more whole words.
     ``threshold`` is the weight per word (to the power of ``length_power``) at which a text
     is as likely toxic as not.
     """
@@ -81,29 +89,51 @@ class Lexicon:
         return found
 
 
-def matches(automaton: ahocorasick.Automaton, text: str) -> dict[int, float]:
-    """Weight by place of each word of a folded text that an entry marks, exceptions removed."""
-    found: dict[int, float] = {}
+def matches(automaton: ahocorasick.Automaton, text: str) -> dict[int, tuple[float, int]]:
+    """Weight and end by place of each entry in a folded text, exceptions removed.
+
+    Of entries that overlap, the first counts.
+    """
+    found: dict[int, tuple[float, int]] = {}
     spared = set()
     for end, (length, weight, inner) in automaton.iter(text) if len(automaton) else ():
         start = end - length + 1
         if inner or not weight:
             spared.update(start + i for i in inner)
         else:
-            found[start] = max(weight, found.get(start, 0.0))
-    return {k: v for k, v in found.items() if k not in spared}
+            found[start] = max((weight, end), found.get(start, (0.0, 0)))
+    kept, free = {}, 0
+    for start in sorted(found.keys() - spared):
+        if start >= free:
+            kept[start] = found[start]
+            free = found[start][1]
+    return kept
 
 
 def rate(automaton: ahocorasick.Automaton, text: str | None, length_power: float) -> float:
     """The summed weights of a text in relation to its number of words."""
     text = folded(text)
     found = matches(automaton, text)
-    return sum(found.values()) / max(1, text.count(" ") - 1) ** length_power if found else 0.0
+    return sum(w for w, _ in found.values()) / max(1, text.count(" ") - 1) ** length_power if found else 0.0
+
+
+def _entries(text: str | None) -> set[str]:
+    """What could be an entry: word beginnings, short words, and runs of letters without spaces."""
+    text = folded(text)
+    words = set(text.split())
+    found = {w[:n] for w in words for n in range(MIN_STEM, min(len(w), MAX_STEM) + 1)}
+    found |= {f"{w} " for w in words if len(w) < MIN_STEM}
+    for run in _RUN.findall(text):
+        found.update(run[i:i + 2 * n] for n in range(2, MAX_RUN + 1) for i in range(0, len(run) - 2 * n + 1, 2))
+    return found
 
 
-def _stems(text: str | None) -> set[str]:
-    words = set(folded(text).split())
-    return {w[:n] for w in words for n in range(MIN_STEM, min(len(w), MAX_STEM) + 1)}
+def _parts(entry: str) -> set[str]:
+    """The entry and all shorter ones that are found wherever it is."""
+    if not entry.endswith(" "):
+        return {entry[:n] for n in range(MIN_STEM, len(entry) + 1)}
+    words = entry.split()
+    return {" ".join(words[i:j]) + " " for i in range(len(words)) for j in range(i + 1, len(words) + 1)}
 
 
 def _counted(sample: DataFrame, make_counter, wanted: Column) -> dict[str, tuple[int, int]]:
@@ -138,10 +168,11 @@ def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Lexico
     """Learn a lexicon from ``text`` and ``toxic`` (0 or 1) of labelled documents.
 
     It is fitted on about ``sample_documents`` documents of each label, chosen by the hash
-    of their text. Word beginnings found in toxic documents at least nine times as often as
-    in clean ones become entries, weighted by that ratio; of entries that begin alike the
-    one that tells most stays. Pairs of words that hold an entry and occur only in clean
-    documents become exceptions. Rows without text or label are left out; with none left,
+    of their text. Word beginnings, short words and, in scripts without spaces, runs of up to
+    four letters become entries if toxic documents hold them at least nine times as often as
+    clean ones, weighted by that ratio; of entries that hold each other the one that tells
+    most stays. Entries with a neighbouring word that occur only in clean documents become
+    exceptions. Rows without text or label are left out; with none left,
     or only one label, the lexicon is empty.
     """
     known = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
@@ -154,16 +185,16 @@ def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Lexico
     def ratio(toxic, clean):
         return (toxic + 0.5) / (totals[1] + 1) / ((clean + 0.5) / (totals[0] + 1))
 
-    counts = _counted(sample, lambda: _stems, (F.col("toxic") >= MIN_DOCUMENTS)
+    counts = _counted(sample, lambda: _entries, (F.col("toxic") >= MIN_DOCUMENTS)
                       & (ratio(F.col("toxic"), F.col("clean")) >= MIN_RATIO))
     gain = {s: n[0] * math.log(ratio(*n)) for s, n in counts.items()}
     weights: dict[str, float] = {}
-    taken: set[str] = set()  # entries and all of their beginnings
-    for stem in sorted(gain, key=lambda s: (-gain[s], len(s), s)):
-        starts = {stem[:n] for n in range(MIN_STEM, len(stem) + 1)}
-        if stem not in taken and not starts & weights.keys():
-            weights[stem] = math.log(ratio(*counts[stem]))
-            taken |= starts
+    taken: set[str] = set()  # entries and all of their parts
+    for entry in sorted(gain, key=lambda s: (-gain[s], -len(s) if s.endswith(" ") else len(s), s)):
+        parts = _parts(entry)
+        if entry not in taken and not parts & weights.keys():
+            weights[entry] = math.log(ratio(*counts[entry]))
+            taken |= parts
     lexicon = Lexicon(weights)
 
     def pair_counter():
@@ -172,11 +203,12 @@ def fit(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Lexico
         def pairs(text: str) -> set[str]:
             text = folded(text)
             found = set()
-            for start in matches(automaton, text):
+            for start, (_, end) in matches(automaton, text).items():
                 before, after = text[max(0, start - 80):start].split(), text[start:start + 160].split()
+                size = len(text[start:end + 1].split())
                 if start >= 1 and before:
-                    found.add(f"{before[-1]} {after[0]}")
-                found.update([" ".join(after[:2])] if len(after) > 1 else [])
+                    found.add(" ".join([before[-1], *after[:size]]))
+                found.update([" ".join(after[:size + 1])] if len(after) > size else [])
             return found
 
         return pairs

@@ -143,6 +143,21 @@ def test_toxicity_learns_stems_disguises_and_exceptions(spark):
     assert toxicity.fit(rows.where("toxic = 1")).weights == {}
 
 
+@pytest.mark.parametrize("toxic, plain, between", [
+    ("zug", ["river", "stone", "sun", "zugar", "tea"], " "), ("木火", list("山水木川火田"), ""),
+    ("ネコノミミ", list("アイウネコエミ"), "")])
+def test_toxicity_learns_short_words_and_unspaced_ones(spark, toxic, plain, between):
+    """Harmless words stand for toxic ones in these invented texts."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        words = between.join(rng.choices(plain, k=40)).replace(toxic, "")
+        rows.append((words[:60] + between + toxic * (i % 4 == 0) + between + words[60:], int(i % 4 == 0)))
+    frame_of = spark.createDataFrame([(t.replace(toxic, "") if not k else t, k) for t, k in rows], "text string, toxic int")
+    scored = toxicity.toxicity(frame_of, toxicity.fit(frame_of)).toPandas()
+    assert ((scored["toxicity"] >= 0.5) == (scored["toxic"] == 1)).mean() > 0.97
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     found = jobs.document_toxicity(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     held = found.where("held_out").toPandas()
