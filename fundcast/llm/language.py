@@ -22,7 +22,6 @@ from fundcast.llm.support import map_rows, saved
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_WORDS = 100_000
-PIECE_CHARS = 8
 # Runs of letters longer than this are scored in slices; nothing of a text is left out.
 WORD_CHARS = 32
 ROUNDS = 2
@@ -38,12 +37,12 @@ def letter_words(text: str | None) -> list[str]:
 
 
 def vocabulary_pieces(path: str) -> list[str]:
-    """Pieces of letters, at most ``PIECE_CHARS`` long, of a sentencepiece model file."""
+    """All pieces of letters of a sentencepiece model file."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).replace("▁", "").lower() for i in range(len(model))}
-    return sorted(p for p in pieces if len(p) <= PIECE_CHARS and _LETTERS.fullmatch(p))
+    return sorted(p for p in pieces if _LETTERS.fullmatch(p))
 
 
 def _hashes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -51,11 +50,16 @@ def _hashes(codes: np.ndarray, length: int) -> np.ndarray:
     width = codes.shape[1] - length + 1
     out = np.zeros((len(codes), max(0, width)), np.uint64)
     for i in range(length if width > 0 else 0):
-        out = (out ^ codes[:, i:i + width]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
+        out = _mixed(out, codes[:, i:i + width])
     return out
 
 
+def _mixed(hashed: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The hashes of runs that go on with one more character."""
+    out = (hashed ^ codes) * np.uint64(0x9E3779B97F4A7C15)
+    return out ^ (out >> np.uint64(29))
+
+
 @dataclass
 class PieceModel:
     """Languages with their prior and piece probabilities; column 0 is the unknown letter."""
@@ -64,12 +68,13 @@ class PieceModel:
     prior: np.ndarray
     keys: np.ndarray  # sorted hashes of the pieces
     probability: np.ndarray  # languages x (1 + pieces)
+    piece_chars: int = WORD_CHARS  # length of the longest piece
 
     def _pieces(self, codes: np.ndarray) -> list[np.ndarray]:
         """For each piece length, the piece number at each place of each word; -1 for none."""
-        found = []
-        for length in range(1, PIECE_CHARS + 1):
-            hashed = _hashes(codes, length)
+        found, hashed = [], np.zeros_like(codes)
+        for length in range(1, min(self.piece_chars, codes.shape[1]) + 1):
+            hashed = _mixed(hashed[:, :codes.shape[1] - length + 1], codes[:, length - 1:])
             at = np.minimum(np.searchsorted(self.keys, hashed), len(self.keys) - 1)
             known = (self.keys[at] == hashed) & (codes[:, length - 1:] > 0)
             missing = np.where(codes[:, length - 1:] > 0, 0, -1) if length == 1 else -1
@@ -83,8 +88,10 @@ class PieceModel:
         ahead = np.zeros((codes.shape[1] + 1, len(codes), len(self.languages)))
         ahead[0] = 1
         for end in range(1, codes.shape[1] + 1):
-            for length in range(1, min(end, PIECE_CHARS) + 1):
-                ahead[end] += ahead[end - length] * table[pieces[length - 1][:, end - length]]
+            for length in range(1, min(end, self.piece_chars) + 1):
+                piece = pieces[length - 1][:, end - length]
+                if len(rows := np.flatnonzero(piece >= 0)):
+                    ahead[end, rows] += ahead[end - length, rows] * table[piece[rows]]
         return pieces, ahead
 
     def word_scores(self, words: list[str]) -> np.ndarray:
@@ -106,13 +113,15 @@ class PieceModel:
             behind[lengths, whole] = 1
             weight = counts[rows] / ahead[lengths, whole]
             for start in range(codes.shape[1] - 1, -1, -1):
-                for length in range(1, min(codes.shape[1] - start, PIECE_CHARS) + 1):
+                for length in range(1, min(codes.shape[1] - start, self.piece_chars) + 1):
                     piece = pieces[length - 1][:, start]
-                    tail = table[piece] * behind[start + length]
-                    behind[start] += tail
-                    used = ahead[start] * tail * weight
+                    if not len(some := np.flatnonzero(piece >= 0)):
+                        continue
+                    tail = table[piece[some]] * behind[start + length, some]
+                    behind[start, some] += tail
+                    used = ahead[start, some] * tail * weight[some]
                     for k in range(len(self.languages)):
-                        total[k] += np.bincount(np.maximum(piece, 0), used[:, k], total.shape[1])
+                        total[k] += np.bincount(piece[some], used[:, k], total.shape[1])
         return total
 
 
@@ -169,7 +178,7 @@ def fit(labelled: DataFrame, vocabulary: str, sample_documents: int = SAMPLE_DOC
                        for p in pieces], np.uint64)
     start = np.full((len(languages), len(pieces) + 1), 1 / (len(pieces) + 1))
     model = PieceModel(languages, np.log([sizes[k] / sum(sizes.values()) for k in languages]),
-                       np.sort(hashed), start)
+                       np.sort(hashed), start, max(map(len, pieces)))
     for _ in range(rounds if len(table) else 0):
         used = model.expected_counts(list(table.index), table.to_numpy(float)) + 0.1
         model.probability = used / used.sum(axis=1, keepdims=True)

@@ -105,6 +105,12 @@ def test_forward_pass_sums_all_segmentations():
     assert np.allclose(np.exp(model.word_scores(words))[:, 0], [total(w) for w in words])
 
 
+def test_long_pieces_count(spark):
+    assert "international" in language.vocabulary_pieces(PIECES)
+    model = language.fit(spark.createDataFrame([("international", "en")], "text string, lang string"), PIECES)
+    assert model.word_scores(["international"])[0, 0] > model.word_scores(["internationam"])[0, 0] + 1
+
+
 def test_languages_on_held_out_texts(spark, sf001):
     found = jobs.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     held = found.where("held_out and lang is not null and lang_pred != 'und'").toPandas()
