@@ -140,21 +140,23 @@ def fit(labelled: DataFrame, vocabulary: str, sample_documents: int = SAMPLE_DOC
         sample_words: int = SAMPLE_WORDS, rounds: int = ROUNDS) -> PieceModel | None:
     """Learn piece probabilities from ``text`` and ``lang`` of labelled documents.
 
-    The model is fitted on at most ``sample_documents`` documents of each language, those
-    with the smallest hash of their text, and on their ``sample_words`` most frequent words
-    per language; priors count all rows. Rows without a text or language are left out.
+    The model is fitted on about ``sample_documents`` different texts of each language, those
+    with the smallest hash, and on their ``sample_words`` most frequent words per language.
+    Copies of a text count once there; priors count all rows. Rows without a text or language are left out.
     Returns None if nothing is left.
     """
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r[0]: r[1] for r in known.groupBy("lang").count().collect()}
+    found = known.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text"))).collect()
+    sizes, texts = {r[0]: r[1] for r in found}, {r[0]: r[2] for r in found}
     if not sizes:
         return None
     languages = sorted(sizes)
     # Uniform hashes below a bound give the wanted sample size without sorting any language.
     share = F.create_map(*[F.lit(x) for k in languages
-                           for x in (k, min(1.0, sample_documents / sizes[k]))])
+                           for x in (k, min(1.0, sample_documents / texts[k]))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / F.lit(1_000_003)
-    sample = known.where(place < F.element_at(share, F.col("lang")))
+    sample = known.where(place < F.element_at(share, F.col("lang"))).withColumn(
+        "_hash", F.xxhash64("text")).dropDuplicates(["lang", "_hash"])
 
     def make():
         def count(batch: pa.RecordBatch) -> dict:

@@ -105,6 +105,16 @@ def test_forward_pass_sums_all_segmentations():
     assert np.allclose(np.exp(model.word_scores(words))[:, 0], [total(w) for w in words])
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    """A language with many copies of one text still learns from its other texts."""
+    rng = random.Random(3)
+    rows = [("zzz " * 20, "en")] * 3000 + [(" ".join(rng.choices(["the", "river", "stone"], k=9)), "en") for _ in range(40)]
+    rows += [(" ".join(rng.choices(["der", "fluss", "stein"], k=9)), "de") for _ in range(40)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), PIECES, sample_documents=50)
+    english, german = model.word_scores(["river"])[0][[model.languages.index(k) for k in ("en", "de")]]
+    assert english > german + 3
+
+
 def test_long_pieces_count(spark):
     assert "international" in language.vocabulary_pieces(PIECES)
     model = language.fit(spark.createDataFrame([("international", "en")], "text string, lang string"), PIECES)
