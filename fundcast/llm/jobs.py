@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundcast.llm import (bin_packing, decontamination, language, personal_data, quality, secret_scan,
-                          simhash, token_matrices, toxicity, warc)
+                          simhash, token_counts, token_matrices, toxicity, warc)
 from fundcast.llm.support import saved
 from fundcast.sources.tables import read_table
 
@@ -136,3 +136,8 @@ def token_places(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The training sequence and place of each document's tokens, with as few sequences as possible."""
     return bin_packing.pack(token_places(read_table(spark, tables, "documents")))
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a training sequence."""
+    return token_counts.token_counts(read_table(spark, tables, "documents"), _tokenizer("piece_bpe_32k.model"))
