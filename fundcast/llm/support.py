@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,3 +67,22 @@ def slices(batch: pa.RecordBatch, target_bytes: int = 8 << 20) -> Iterator[pa.Re
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema of a DDL string; needs a session, so call it outside of tasks."""
     return to_arrow_schema(StructType.fromDDL(ddl))
+
+
+def task_count(spark: SparkSession, size: int, most: int, least: int) -> int:
+    """How many tasks to deal ``size`` out to: enough for the cores, with ``least`` to ``most`` in each."""
+    return max(1, -(-size // most), min(spark.sparkContext.defaultParallelism, size // least))
+
+
+def file_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder or file that tasks read and write themselves.
+
+    Understands the schemes of pyarrow, and Hadoop's names for S3.
+    """
+    scheme, _, rest = uri.rpartition("://")
+    known = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    try:
+        return fs.FileSystem.from_uri(f"{known}://{rest}" if known else uri)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"tasks cannot open {uri} themselves; set spark.checkpoint.dir to a folder on a "
+                         "shared disk, S3, Google Cloud Storage, Azure or HDFS") from error
