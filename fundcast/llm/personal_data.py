@@ -30,7 +30,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "term")
-_WORD = r"[\p{L}\p{M}]{3,}+"
+# Words that can be names: short ones must start with a capital, or have no case.
+_WORD = (r"[\p{L}\p{M}]{3,}+|[\p{Lu}\p{Lo}](?<![\p{L}\p{M}].)[\p{L}\p{M}]?+(?![\p{L}\p{M}])")
 _SPANS = "array<struct<start: int, kind: int, end: int, value: string>>"
 
 
@@ -92,11 +93,16 @@ def _masked(text: Column, spans: Column) -> Column:
         F.concat_ws("", s["parts"]), F.substring(text, s["at"] + 1, F.length(text))))
 
 
-def _words(text: Column) -> Column:
-    """The distinct words of a text."""
+def _forms(text: Column) -> Column:
+    """The distinct words of a text as they are written."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))
 
 
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(F.array_join(_forms(text), " ")), " ")), "")
+
+
 def _mention(text: Column, span: Column) -> Column:
     """The value of a span as ``entity``, with its surroundings hashed and the words in them."""
     first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
@@ -105,7 +111,7 @@ def _mention(text: Column, span: Column) -> Column:
     around = F.substring(text, first + 1, span["end"] - span["start"] + 2 * CONTEXT_CHARS)
     return F.struct(F.concat_ws(":", span["kind"], F.lower(span["value"])).alias("entity"),
                     F.xxhash64(around).alias("context"),
-                    _words(F.lower(F.concat_ws(" ", before, after))).alias("near"))
+                    _words(F.concat_ws(" ", before, after)).alias("near"))
 
 
 def disclosing_terms(docs: DataFrame, key: Column, threshold: float = DISCLOSURE,
@@ -117,32 +123,45 @@ def disclosing_terms(docs: DataFrame, key: Column, threshold: float = DISCLOSURE
     information. Counts cover all documents and whole texts; pairs need ``min_contexts``
     different contexts. A word beside the entity has each of its surroundings as a context,
     one elsewhere in the text has one for the whole text. ``key`` tells documents apart.
+
+    A page can list thousands of values, so not every word of a text meets every value: words
+    in too many documents to disclose a value, or too few to have enough contexts away from
+    it, are left out first, and one of the values that the same documents hold stands for all.
     """
     marked = with_base_spans(docs.select("doc_id", "text")).where(F.size("spans") > 0)
     holders = saved(marked.select(
-        key.alias("key"), _words(F.lower(_masked(F.col("text"), F.col("spans")))).alias("words"),
+        key.alias("key"), _words(_masked(F.col("text"), F.col("spans"))).alias("words"),
         F.transform("spans", lambda s: _mention(F.col("text"), s)).alias("mentions")), "disclosure-contexts")
     mentions = holders.select("key", F.inline("mentions"))
+    total = docs.count()
     # No word can have more contexts with an entity than the entity has itself.
     entities = saved(mentions.groupBy(F.col("entity").alias("_entity")).agg(
-        F.count_distinct("key").alias("holding"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= min_contexts).drop("contexts"), "recurring-entities")
-    recurring = saved(mentions.join(entities, F.col("entity") == F.col("_entity"), "left_semi"), "recurring-mentions")
-    whole = recurring.groupBy(F.col("key").alias("_key"), "entity").agg(F.min("context").alias("context"))
-    together = recurring.select("key", "entity", "context", F.explode("near").alias("term")).union(
-        holders.join(whole, F.col("key") == F.col("_key")).select(
-            "key", "entity", "context", F.explode("words").alias("term")))
-    pairs = saved(together.groupBy("entity", "term").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("both"))
-        .where(F.col("contexts") >= min_contexts), "disclosure-pairs")
-    terms = pairs.select(F.col("term").alias("_term")).distinct()
-    words = docs.select(F.explode(_words(F.lower("text"))).alias("word"))
-    seen = words.join(terms, F.col("word") == F.col("_term"), "left_semi").groupBy("word").count()
-    total = docs.count()
-    given = F.least(F.col("both") / F.col("count"), F.lit(1.0))
-    share = 1 - F.log(given) / F.log(F.col("holding") / F.lit(max(total, 2)))
+        F.count_distinct("key").alias("holding"), F.count_distinct("context").alias("contexts"),
+        F.expr("struct(bit_xor(distinct key), min(key), max(key))").alias("documents"))
+        .where((F.col("contexts") >= min_contexts) & (F.col("holding") < total)).withColumn(
+            "least_share", F.pow(F.col("holding") / F.lit(max(total, 1)), F.lit(1 - threshold))), "recurring-entities")
+    recurring = saved(mentions.join(entities.select("_entity"), F.col("entity") == F.col("_entity"), "left_semi"),
+                      "recurring-mentions")
+
+    words = holders.select("key", F.explode("words").alias("term"))
+    every = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("seen"))
+    seen = saved(every.join(words.select("term").distinct(), F.col("word") == F.col("term"), "left_semi"), "words-seen")
+
+    chosen = entities.groupBy("documents", "holding", "least_share").agg(
+        F.max_by("_entity", F.struct("contexts", "_entity")).alias("_entity"))
+    anywhere = recurring.join(chosen, F.col("entity") == F.col("_entity")).groupBy(
+        F.col("key").alias("_key"), "entity", (F.col("holding") / F.col("least_share")).alias("most")).agg(
+        F.min("context").alias("context"))
+    away = words.join(seen.where(F.col("seen") >= min_contexts), F.col("term") == F.col("word")).join(
+        anywhere, (F.col("key") == F.col("_key")) & (F.col("seen") <= F.col("most")))
+    beside = recurring.select("key", "entity", "context", F.explode("near").alias("term"))
+    pairs = beside.union(away.select("key", "entity", "context", "term")).groupBy("entity", "term").agg(
+        F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("both")).where(
+        F.col("contexts") >= min_contexts)
+    given = F.least(F.col("both") / F.col("seen"), F.lit(1.0))
     return (pairs.join(seen, F.col("term") == F.col("word")).join(entities, F.col("entity") == F.col("_entity"))
-            .where((F.col("holding") < total) & (share >= threshold)).select("entity", "term"))
+            .where(given >= F.col("least_share")).select("entity", "term"))
 
 
 def _term_spans(text: Column, base: Column, forms: Column) -> Column:
@@ -154,25 +173,25 @@ def _term_spans(text: Column, base: Column, forms: Column) -> Column:
     return F.transform(found, lambda s: s.withField("value", F.lower(s["value"])))
 
 
-def with_spans(docs: DataFrame, threshold: float = DISCLOSURE,
-               min_contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """Add ``spans`` (start, kind, end, value) of all personal data and of disclosing terms.
+def with_spans(docs: DataFrame, threshold: float = DISCLOSURE, min_contexts: int = MIN_CONTEXTS,
+               name: str = "spans") -> DataFrame:
+    """Add the spans (start, kind, end, value) of all personal data and of disclosing terms as ``name``.
 
-    Takes any table with ``doc_id`` and ``text`` and keeps its rows and columns. Disclosing
+    Takes any table with ``doc_id`` and ``text`` and keeps its rows and other columns. Disclosing
     terms are marked wherever they stand, also in documents without the value they disclose.
     Positions count code points from 0, the end exclusive; ``kind`` is a place in ``KINDS``.
     Null and empty texts have no spans; repeated rows get equal ones.
     """
     key = F.xxhash64(F.col("doc_id"), F.col("text"))
     terms = saved(disclosing_terms(docs, key, threshold, min_contexts).select("term").distinct(), "disclosing-terms")
-    words = docs.select(key.alias("_key"), F.explode(_words(F.col("text"))).alias("_form"))
+    words = docs.select(key.alias("_key"), F.explode(_forms(F.col("text"))).alias("_form"))
     forms = saved(words.join(terms, F.lower("_form") == F.col("term"), "left_semi").groupBy("_key").agg(
         F.collect_set("_form").alias("_forms")), "disclosing-words")
     both = with_base_spans(docs, "_base").withColumn("_text_key", key).join(
         forms, F.col("_text_key") == F.col("_key"), "left")
     extra = F.when(F.col("_forms").isNotNull(), _term_spans(F.col("text"), F.col("_base"), F.col("_forms")))
     every = F.array_sort(F.concat("_base", F.coalesce(extra, F.array().cast(_SPANS))))
-    return both.withColumn("spans", every).drop("_base", "_text_key", "_key", "_forms")
+    return both.withColumn(name, every).drop("_base", "_text_key", "_key", "_forms")
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -194,6 +194,54 @@ def test_disclosing_terms_are_removed_wherever_they_stand(spark):
     assert all(clean[i] == texts[i] for i in range(25, len(texts)))
 
 
+def test_short_names_disclose_and_columns_survive(spark):
+    # An invented person with a surname of two letters.
+    texts = [f"Ng wrote on day {w} to li.ng@example.org" for w in ["one", "two", "three", "four"]]
+    docs = docs_frame(spark, texts + [f"someone wrote on day {i} to nobody" for i in range(200)])
+    found = personal_data.with_spans(docs, name="personal")
+    assert found.columns == [*docs.columns, "personal"] and {r.spans for r in found.collect()} == {"x"}
+    clean = found.select("doc_id", personal_data.sanitised(found["text"], found["personal"]).alias("clean"))
+    assert clean.where("doc_id = 2").first().clean == " wrote on day three to <EMAIL>"
+
+
+def disclosed(texts, threshold=0.95, min_contexts=3):
+    """Terms that give an address away, counted over all documents in plain Python."""
+    words, held, contexts = defaultdict(set), defaultdict(set), defaultdict(set)
+    for i, text in enumerate(texts):
+        values = re.findall(r"\S+@\S+", text)
+        for w in set(re.findall(r"[a-z]+", text)):
+            words[w].add(i)
+        for w in set(re.findall(r"[a-z]+", re.sub(r"\S+@\S+", " ", text))):
+            for v in values:
+                contexts[v, w].add(i)
+        for v in values:
+            held[v].add(i)
+    return {(v, w) for (v, w), both in contexts.items() if len(both) >= min_contexts
+            and len(both) / len(words[w]) >= (len(held[v]) / len(texts)) ** (1 - threshold)}
+
+
+def test_disclosure_equals_counting_all_pairs(spark):
+    rng = random.Random(8)
+    texts = []
+    for i in range(400):  # invented people, some of whose names stand beside their addresses
+        person = rng.randrange(40)
+        name = "".join(chr(97 + int(c)) for c in f"{person:04d}")
+        parts = [name] * (rng.random() < 0.9) + [f"{name}@example.org"] * (rng.random() < 0.8)
+        texts.append(" ".join(parts + [rng.choice(["red", "blue", "green"]) for _ in range(4)] + [chr(97 + c) * 5 for c in
+                                                                                               divmod(i, 20)]))
+    docs = docs_frame(spark, texts)
+    found = personal_data.disclosing_terms(docs, docs["doc_id"]).collect()
+    assert {(r.entity.split(":")[1], r.term) for r in found} == disclosed(texts) != set()
+
+
+def test_long_lists_of_addresses_stay_small(spark):
+    # Invented addresses: the same 2,000 in five texts of 3,000 words each.
+    listed = " ".join(f"p{i}@example.org" for i in range(2000))
+    texts = [f"{' '.join(random_texts(1, 1, 9000, 3000))} {w} {listed}" for w in ("aa", "bb", "cc", "dd", "ee")]
+    docs = docs_frame(spark, texts + random_texts(4, 200))
+    assert personal_data.disclosing_terms(docs, docs["doc_id"]).count() < 20_000
+
+
 def test_secrets_follow_assignments():
     text = 'shared = "q8Zr5Wn2Lk7Xv1"\ncolour = "blue-and-green"\ndb_passphrase = shared\nsignature: abc'
     spans = secret_scan.scan_text(text)
