@@ -39,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Rows of the group that repeat that id stay with it. A document without an id goes if its group has one.
+    Rows of the group that repeat that id stay with it. Documents without words form a group. A document without an id goes if its group has one.
     """
     groups = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
     return _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))), "duplicates")
@@ -52,16 +52,22 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and remove terms that would give it away."""
-    found = personal_data.with_spans(docs)
-    text = personal_data.sanitised(F.col("text"), F.col("spans"))
-    changed = F.when(F.size("spans") > 0, F.length(text)).otherwise(F.col("n_chars"))
+    """Replace personal data by its kind and remove terms that would give it away.
+
+    Every document stays; one without a text stays as it is.
+    """
+    found = personal_data.with_spans(docs, name="_personal")
+    text = personal_data.sanitised(F.col("text"), F.col("_personal"))
+    changed = F.when(F.size("_personal") > 0, F.length(text)).otherwise(F.col("n_chars"))
     return found.select(*[text.alias(c) if c == "text" else changed.cast("long").alias(c)
                           if c == "n_chars" else F.col(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in as few training sequences as possible."""
+    """Place the tokens of all documents in as few training sequences as possible.
+
+    A document without a text has one token, which ends it.
+    """
     return bin_packing.pack(token_places(docs))
 
 
