@@ -1,21 +1,20 @@
-"""Token ids of whole texts from a public tokenizer file, with a cache of encoded words."""
+"""Token ids of whole texts from a public tokenizer file, with caches of encoded words and pieces."""
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from array import array
 from functools import cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import regex
+from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 700_000
-# New words are encoded many at a time, with this word between them.
-_BETWEEN, _TOGETHER = "photographer", 128
-# The tokenizer starts a new piece between a Latin letter or digit and one of these marks, so
-# a word with a mark at its end has the ids of the word and then those of the mark.
-_MARKED = re.compile(r".*[0-9A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]")
+CACHED_WORDS, CACHED_PIECES = 300_000, 400_000
+# Words of letters before this one are cut here; others, whose characters a tokenizer may
+# join or replace first, are left to it whole.
+_FIRST_OTHER = "ɐ"
 
 
 @cache
@@ -26,54 +25,56 @@ def _loaded(path: str) -> Tokenizer:
 class WordTokenizer:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
-    The tokenizer drops white space and encodes each word alone, so a text's ids are its
-    words' ids in order. Each distinct word is encoded once per task; the cache is
-    emptied when it holds ``cached_words`` words, which bounds memory and changes no id.
+    The tokenizer drops white space, puts each word in lower case, cuts it into pieces by a
+    pattern and encodes each piece alone, so a text's ids are its pieces' ids in order. Words
+    and pieces are remembered within a task; a cache is emptied when it is full, which
+    bounds memory and changes no id.
     """
 
-    def __init__(self, path: str, cached_words: int = CACHED_WORDS):
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS, cached_pieces: int = CACHED_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = _loaded(path)
-        if self._ids("ab, a") != self._ids("ab") + self._ids(",") + self._ids("a"):
-            raise ValueError(f"{path} does not encode each word alone")
-        self.between = self._ids(_BETWEEN)
-        self.cached_words = cached_words
-        self.known: dict[str, bytes] = {"": b""}
+        self.model = self.tokenizer.model
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.cached_words, self.cached_pieces = cached_words, cached_pieces
+        self.words: dict[str, bytes] = {"": b""}
+        self.pieces: dict[str, bytes] = {}
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        steps = json.loads(self.tokenizer.pre_tokenizer.__getstate__()).get("pretokenizers", [])
+        patterns = [s["pattern"]["Regex"] for s in steps if "Regex" in s.get("pattern", {})]
+        self.cut = regex.compile(patterns[0] if patterns else r"\S+").findall
+        probe = [f"Ab{chr(c)}{chr(c)}a12{chr(c)}" for c in range(ord(_FIRST_OTHER))]
+        if self.encode(" ".join(probe)).tolist() != self._whole(" ".join(probe)).tolist():
+            raise ValueError(f"{path} does not encode each word piece by piece")
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of one text as unsigned 32-bit integers; none for null or empty."""
         words = (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        if missing := set(words).difference(self.known):
-            if len(self.known) + len(missing) > self.cached_words:
-                self.known = {"": b""}
+        if missing := set(words).difference(self.words):
+            if len(self.words) + len(missing) > self.cached_words:
+                self.words = {"": b""}
                 missing = set(words)
-            self._learn(missing)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+            for word in missing:
+                self.words[word] = self._word(word)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
 
-    def _learn(self, words: set[str]) -> None:
-        known, marked = self.known, [w for w in words if _MARKED.fullmatch(w)]
-        plain = words.difference(marked).union(w[:-1] for w in marked).union(w[-1] for w in marked)
-        plain = list(plain.difference(known))
-        groups = [plain[i:i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
-        texts = [f" {_BETWEEN} ".join(group) for group in groups]
-        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            known.update(zip(group, self._apart(group, encoded.ids)))
-        for word in marked:
-            known[word] = known[word[:-1]] + known[word[-1]]
+    def _word(self, word: str) -> bytes:
+        if (not word.isascii() and max(word) >= _FIRST_OTHER) or any(s in word for s in self.special):
+            return self._whole(word).tobytes()
+        ids = []
+        for piece in self.cut(word.lower()):
+            found = self.pieces.get(piece)
+            if found is None:
+                if len(self.pieces) >= self.cached_pieces:
+                    self.pieces.clear()
+                found = self.pieces[piece] = self._piece(piece)
+            ids.append(found)
+        return b"".join(ids)
 
-    def _apart(self, group: list[str], ids: list[int]) -> list[bytes]:
-        """The ids of each word of a group that was encoded as one text.
-
-        If the id between the words also occurs in one of them, they are encoded one by one.
-        """
-        if len(self.between) == 1 and ids.count(self.between[0]) == len(group) - 1:
-            whole, parts, start = array("I", ids).tobytes(), [], 0
-            for _ in group[1:]:
-                end = ids.index(self.between[0], start)
-                parts.append(whole[4 * start:4 * end])
-                start = end + 1
-            return [*parts, whole[4 * start:]]
-        return [array("I", self._ids(word)).tobytes() for word in group]
+    def _piece(self, piece: str) -> bytes:
+        if not (piece.isascii() and piece.isprintable()):
+            piece = self.bytes.pre_tokenize_str(piece)[0][0]
+        return array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
