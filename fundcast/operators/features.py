@@ -50,14 +50,19 @@ def attach_group_rates(df: DataFrame, sector: DataFrame, activity: DataFrame,
     return out.drop("_sk", "_ak", "_ck")
 
 
-def engineer_features(df: DataFrame, train: DataFrame, tag_extremes: DataFrame,
-                      activity_key: str = "activity") -> DataFrame:
+GROUPINGS = ("sector", "activity", "country")
+
+
+def engineer_features(df: DataFrame, train: DataFrame | None, tag_extremes: DataFrame,
+                      activity_key: str = "activity", stats: dict[str, DataFrame] | None = None) -> DataFrame:
     """Add the nine engineered columns to ``df`` using statistics of ``train`` only.
 
+    ``stats`` holds the ``group_status_stats`` of each grouping, if they are known already.
+
     ``activity_key`` names the column whose training rates become
     ``activity_percent_expired``; pass "sector" to reproduce encoding the sector twice.
     """
-    stats = {k: group_status_stats(train, k) for k in ("sector", "activity", "country")}
+    stats = stats or {k: group_status_stats(train, k) for k in GROUPINGS}
     out = percentage_women(already_disbursed(df)).withColumn("_activity_key", F.col(activity_key))
     act = stats["sector"] if activity_key == "sector" else stats["activity"]
     # Rates are looked up on narrow rows; descriptions only ever move by loan id.

@@ -47,9 +47,9 @@ def quarantine(details: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejects
 
 
-def flatten_loans(details: DataFrame) -> DataFrame:
+def flatten_loans(details: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The 33-column loan record of each detail row with a loan id (repeats stay),
-    followed by the row's ``batch`` and ``fetched_at``."""
+    followed by the row's ``batch``, ``fetched_at`` and the columns ``keep``."""
     lat, lon = point_coordinates(F.col("location.geo.type"), F.col("location.geo.pairs"))
     english = F.get(F.filter(F.col("description.texts"), lambda t: t["language"] == "en"), 0)
     tag_names = F.transform(F.col("tags"), lambda t: t["name"])
@@ -90,7 +90,7 @@ def flatten_loans(details: DataFrame) -> DataFrame:
     }
     cols = [record[f.name].cast(f.dataType).alias(f.name) for f in LOAN_TABLE.fields]
     return (details.where(has_loan_id(F.col("id")))
-            .select(*cols, F.col("batch"), F.col("fetched_at")))
+            .select(*cols, F.col("batch"), F.col("fetched_at"), *(keep or [])))
 
 
 def shown_values() -> Column:

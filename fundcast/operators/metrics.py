@@ -138,13 +138,16 @@ def baseline_log_loss(train_labels: DataFrame) -> DataFrame:
         (-(inner * F.log(inner) + inner * F.log(1 - inner))).alias("as_coded"))
 
 
-def compare_models(scored: DataFrame, baseline: float) -> DataFrame:
-    """Per model: log loss, its ratio to ``baseline`` and AUC; plus a 'baseline' row."""
+def compare_models(scored: DataFrame, baseline: float | None) -> DataFrame:
+    """Per model: log loss, its ratio to ``baseline`` and AUC; plus a 'baseline' row.
+
+    Without a baseline (the training loans have one label only), ratios are NULL.
+    """
     ll = log_loss(scored).join(roc_auc(scored), "model")
     spark = scored.sparkSession
-    base = spark.createDataFrame([("baseline", float(baseline), 1.0, None)],
+    base = spark.createDataFrame([("baseline", baseline, 1.0, None)],
                                  "model string, log_loss double, ratio double, auc double")
-    models = ll.select("model", "log_loss", (F.col("log_loss") / F.lit(baseline)).alias("ratio"),
+    models = ll.select("model", "log_loss", (F.col("log_loss") / F.lit(baseline).cast("double")).alias("ratio"),
                        "auc")
     return models.unionByName(base)
 

@@ -76,7 +76,7 @@ def project(tfidf: DataFrame, ids: DataFrame, vocab: DataFrame, loadings, singul
     spark = tfidf.sparkSession
     shared = spark.sparkContext.broadcast(np.asarray(loadings, dtype=float))
     per_doc = (tfidf.join(vocab, "token").groupBy("id")
-               .agg(F.collect_list(F.struct("idx", "weight")).alias("t"))
+               .agg(F.sort_array(F.collect_list(F.struct("idx", "weight"))).alias("t"))
                .select("id", F.col("t.idx").alias("idx"), F.col("t.weight").alias("w")))
 
     def multiply(batches):
@@ -96,6 +96,11 @@ def project(tfidf: DataFrame, ids: DataFrame, vocab: DataFrame, loadings, singul
                                 F.col("p.singular_value").alias("singular_value"))
 
 
+def positive_topics(table: DataFrame) -> DataFrame:
+    """(id, token) with one token per topic whose value is positive."""
+    return table.where(F.col("value") > 0).select("id", F.col("topic").cast("string").alias("token"))
+
+
 def explained_variance_ratio(topics_train: DataFrame, tfidf_train: DataFrame, n_rows: int) -> float:
     """Sum of topic variances over the sum of term variances, population variances over
     ``n_rows`` training rows with absent entries counted as zero."""

@@ -45,13 +45,17 @@ def feature_frame(labelled: DataFrame, activity_key: str = "activity") -> DataFr
                                       activity_key)
 
 
+def idf_of(labelled: DataFrame, column: str, stop_words: list[str] | None = None) -> DataFrame:
+    """IDF of the terms of ``column`` over the training rows."""
+    train = _train(labelled)
+    return text.inverse_document_frequency(
+        text.document_tokens(train, F.col(column), stop_words=stop_words), train.count())
+
+
 def tfidf_of(labelled: DataFrame, column: str, stop_words: list[str] | None = None) -> DataFrame:
     """TF-IDF of ``column`` for every row, vocabulary and IDF fitted on training rows."""
-    tokens = text.document_tokens(labelled, F.col(column), stop_words=stop_words).persist()
-    train_ids = _train(labelled).select("id")
-    idf = text.inverse_document_frequency(tokens.join(train_ids, "id", "left_semi"),
-                                          train_ids.count())
-    return text.tfidf(tokens, idf)
+    tokens = text.document_tokens(labelled, F.col(column), stop_words=stop_words)
+    return text.tfidf(tokens, idf_of(labelled, column, stop_words))
 
 
 def tokenize_texts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,15 +123,9 @@ def imputed_frame(frame: DataFrame) -> DataFrame:
     return features.impute_medians(_train(frame), frame, IMPUTED)
 
 
-# Imputed columns reported by the imputation job.
-IMPUTED_REPORT = ["loan_amount", "latitude", "longitude", "borrower_count",
-                  "terms_repayment_term", "percentage_women", "country_percent_expired",
-                  "country_total_loans", "tag_max_idf"]
-
-
 def median_imputed_features(spark: SparkSession, base_dir: str) -> DataFrame:
     frame = imputed_frame(feature_frame(labelled_view(spark, base_dir)))
-    return frame.select("id", *IMPUTED_REPORT)
+    return frame.select("id", *IMPUTED)
 
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,8 +261,8 @@ WITH f AS ({LOAN_FEATURES_SQL}),
      lv AS ({LABELLED_SPLIT_SQL}),
      j AS (SELECT lv.loan_amount, lv.latitude, lv.longitude, lv.borrower_count,
                   lv.terms_repayment_term, f.* FROM f JOIN lv USING (id)),
-     m AS (SELECT {", ".join(f"quantile_cont({c}, 0.5) AS m_{c}" for c in IMPUTED_REPORT)}
+     m AS (SELECT {", ".join(f"quantile_cont({c}, 0.5) AS m_{c}" for c in IMPUTED)}
            FROM j WHERE split = 'train')
-SELECT id, {", ".join(f"coalesce({c}::DOUBLE, m_{c}) AS {c}" for c in IMPUTED_REPORT)}
+SELECT id, {", ".join(f"coalesce({c}::DOUBLE, m_{c}) AS {c}" for c in IMPUTED)}
 FROM j, m
 """

@@ -31,10 +31,12 @@ def _complete(df: DataFrame) -> DataFrame:
     return df.where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull())
 
 
-def knn_scores_of(points: DataFrame, k: int = K_FINAL, slack: float = 1.0) -> DataFrame:
-    """(id, knn_pred) for every row, neighbours among all training rows."""
+def knn_scores_of(points: DataFrame, k: int = K_FINAL, slack: float = 1.0,
+                  split: str | None = None) -> DataFrame:
+    """(id, knn_pred) for every row, or those of one split; neighbours among all training rows."""
     pts = _complete(points)
-    queries = pts.select(F.col("id").alias("qid"), F.lit(0).alias("group"), "x", "y", "z")
+    points = points.where(F.col("split") == split) if split else points
+    queries = _complete(points).select(F.col("id").alias("qid"), F.lit(0).alias("group"), "x", "y", "z")
     train = pts.where(F.col("split") == "train").select(
         F.lit(0).alias("group"), F.col("id").alias("tid"), "label", "x", "y", "z")
     share = neighbors.neighbour_share(queries, train, k, slack=slack)

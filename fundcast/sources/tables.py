@@ -29,17 +29,11 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | None =
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Load a stored table or raw-input table by name.
 
-    Parquet carries its own schema; the known columns are selected in table order so
-    later projections prune the scan to what a job uses.
+    Known tables are read with their declared schema, so no file is opened to infer it; a
+    column that a file lacks is NULL there. Others are read as their files describe them.
     """
-    df = spark.read.parquet(table_path(base_dir, name))
     schema = TABLES.get(name)
-    if schema is None:
-        return df
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"table {name} lacks columns {missing}")
-    return df.select(*[f.name for f in schema.fields])
+    return (spark.read.schema(schema) if schema else spark.read).parquet(table_path(base_dir, name))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
