@@ -1,24 +1,18 @@
 """Exact k nearest neighbours in three dimensions without pairing every query with
 every training row.
 
-Space is cut into cubic cells at several levels, each twice as wide as the one
-below. A query only meets training rows in the 3 x 3 x 3 block of cells around its
-own cell, at one level:
-
-1. Training rows are grouped by point; a point keeps only its k smallest ids, since
-   no query can use more rows of one point (ties go to smaller ids). A point shared
-   by a third of the data therefore costs k rows.
-2. Per level, training rows are counted per cell. Each distinct query point starts
-   at the finest level whose block holds at least k rows.
-3. Candidates from the block are ranked by (squared distance rounded to 9 places,
-   id). The answer is exact when the k-th distance is below the distance from the
-   query to the edge of its block, because every row outside the block is at least
-   that far away. Otherwise the query retries one level up. At the top level one
-   cell spans all the data, so every query finishes.
-
-``slack`` > 1 accepts a block answer when the k-th candidate distance is within
-``slack`` times the edge distance: the chosen neighbours' largest distance is then at
-most ``slack`` times the exact k-th distance, and fewer queries retry.
+1. Training rows at one point are cut to the k smallest ids, since no query can use more
+   of them (ties go to smaller ids). A point shared by a third of the data costs k rows.
+2. Rows are sorted along a curve that visits the cells of an octree in turn, and cut into
+   leaves of at most ``leaf_rows`` rows. Dense regions get many small leaves, so no leaf is
+   ever large. There are at most about ``MOST_LEAVES`` of them, whatever the size of the
+   data, and only their boxes and row counts are sent to the tasks.
+3. The boxes give each query a radius that surely holds k rows. The query meets the rows of
+   the leaves that reach into this radius, and those inside it are ranked by (squared
+   distance rounded to 9 places, id). Nothing outside can be among the k nearest.
+
+``slack`` > 1 leaves out leaves that only reach into the outer part of the radius: the chosen
+neighbours' largest distance is then at most ``slack`` times the exact k-th distance.
 
 Queries and training rows carry a ``group``; a query only sees training rows of its
 group (for cross-validation a training row is copied into every fold but its own).
@@ -26,19 +20,23 @@ group (for cross-validation a training row is copied into every fold but its own
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-AXES = ("x", "y", "z")
-OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
-START_FACTOR = 3
-
+from fundcast.session import work_folder
 
-def _cell(coord: str, origin: float, width: Column) -> Column:
-    return F.floor((F.col(coord) - F.lit(origin)) / width).cast("long")
+AXES = ("x", "y", "z")
+LEAF_ROWS = 256
+MOST_LEAVES = 100_000
+_COMPARED_AT_ONCE = 1 << 20
+# Shifts and masks that move the bits of a 21-bit number three places apart.
+_SPREAD = ((32, 0x1F00000000FFFF), (16, 0x1F0000FF0000FF), (8, 0x100F00F00F00F00F),
+           (4, 0x10C30C30C30C30C3), (2, 0x1249249249249249))
 
 
 def rounded_9(v: Column) -> Column:
@@ -46,126 +44,102 @@ def rounded_9(v: Column) -> Column:
     return F.rint(v * 1e9) / 1e9
 
 
-def _keff_expr(keff: dict[int, int]) -> Column:
-    expr = F.lit(0)
-    for g, n in keff.items():
-        expr = F.when(F.col("group") == g, F.lit(n)).otherwise(expr)
-    return expr
-
-
-def knn_search(queries: DataFrame, train: DataFrame, k: int, levels: int | None = None,
-               slack: float = 1.0, work_dir: str | None = None) -> DataFrame:
+def _curve_place(low: list[float], extent: float) -> Column:
+    """Where a point lies along the octree's curve: the bits of its coordinates in turn."""
+    place = F.lit(0).cast("long")
+    for i, (axis, start) in enumerate(zip(AXES, low)):
+        bits = F.floor((F.col(axis) - F.lit(start)) / F.lit(extent) * F.lit(float(2 ** 21 - 1))).cast("long")
+        for shift, mask in _SPREAD:
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        place = place.bitwiseOR(F.shiftleft(bits, i))
+    return place
+
+
+def _leaves(rows: DataFrame, leaf_rows: int, folder: str) -> DataFrame:
+    """``rows`` with the number of their ``leaf``; leaves hold rows of one group each."""
+    box = rows.agg(*[F.min(a) for a in AXES], *[F.max(a) for a in AXES], F.count(F.lit(1))).first()
+    low, high, count = box[:3], box[3:6], box[6]
+    if not count:
+        return rows.withColumn("leaf", F.lit(0).cast("long"))
+    extent = max(b - a for a, b in zip(low, high)) or 1.0
+    order = ["group", "_place", "tid"]
+    size = max(leaf_rows, -(-count // MOST_LEAVES))
+    # Numbers rise by one within a partition and start at a multiple of 2^33.
+    number = F.monotonically_increasing_id()
+    (rows.withColumn("_place", _curve_place(low, extent)).repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("_number", number)
+     .withColumn("leaf", F.col("_number") - (F.col("_number") % F.lit(2 ** 33)) % F.lit(size))
+     .drop("_place", "_number").write.parquet(folder))
+    return rows.sparkSession.read.parquet(folder)
+
+
+def _reach(points: np.ndarray, low: np.ndarray, high: np.ndarray, counts: np.ndarray, k: int,
+           slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, which leaves to read and the squared radius that surely holds k rows."""
+    under, over = low - points[:, None], points[:, None] - high
+    near = (np.maximum(np.maximum(under, over), 0) ** 2).sum(axis=2)
+    far = (np.maximum(np.abs(under), np.abs(over)) ** 2).sum(axis=2)
+    first = min(16, len(counts))
+    radius = np.full(len(points), np.inf)
+    for leaves in (first, len(counts)):  # the nearest leaves are nearly always enough
+        left = np.flatnonzero(np.isinf(radius))
+        some = np.argpartition(far[left], leaves - 1, axis=1)[:, :leaves]
+        reached = np.take_along_axis(far[left], some, axis=1)
+        order = np.argsort(reached, axis=1)
+        enough = counts[np.take_along_axis(some, order, axis=1)].cumsum(axis=1) >= k
+        found = enough.any(axis=1)
+        sure = np.take_along_axis(np.take_along_axis(reached, order, axis=1), enough.argmax(axis=1)[:, None], axis=1)
+        radius[left[found]] = sure[found, 0]
+    return (near <= radius[:, None] / slack ** 2 + 1e-8) | (far <= radius[:, None]), radius
+
+
+def knn_search(queries: DataFrame, train: DataFrame, k: int, slack: float = 1.0,
+               leaf_rows: int = LEAF_ROWS, work_dir: str | None = None) -> DataFrame:
     """Neighbours of every distinct query point.
 
     ``queries``: (group, x, y, z); ``train``: (group, tid, label, x, y, z), no NULLs.
     Returns (group, x, y, z, rank, tid, label, d2) with rank 1..min(k, rows of the
-    group), ordered by (d2 rounded to 9 places, tid). Intermediate tables are written
-    below ``work_dir`` (a fresh folder under the checkpoint root by default), so each
-    round reads the previous one instead of recomputing its lineage.
+    group), ordered by (d2 rounded to 9 places, tid). The leaves are written below
+    ``work_dir`` (a fresh work folder by default).
     """
-    from fundcast.session import work_folder
-
     spark = queries.sparkSession
     work = work_dir or work_folder(spark, "neighbours")
-    pts = train.select("group", "tid", "label", *AXES)
-    keff = {r["group"]: min(k, r["n"]) for r in pts.groupBy("group").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
     by_point = Window.partitionBy("group", *AXES).orderBy("tid")
-    capped = pts.withColumn("_rn", F.row_number().over(by_point)).where(F.col("_rn") <= k) \
-        .drop("_rn")
-
-    qpts = queries.select("group", *AXES).distinct()
-    box = qpts.select(*AXES).unionByName(pts.select(*AXES)).agg(
-        *[F.min(a).alias(f"lo_{a}") for a in AXES], *[F.max(a).alias(f"hi_{a}") for a in AXES],
-        F.count(F.lit(1)).alias("n")).first()
-    empty = spark.createDataFrame([], "group int, x double, y double, z double, rank int, "
-                                      "tid long, label int, d2 double")
-    if box is None or box["lo_x"] is None or not keff:
-        return empty
-    origin = {a: box[f"lo_{a}"] for a in AXES}
-    extent = max(box[f"hi_{a}"] - box[f"lo_{a}"] for a in AXES) or 1.0
-    if levels is None:
-        # Finest cells are 16 times narrower than the mean spacing of uniform data.
-        levels = max(4, math.ceil(math.log2(16 * max(box["n"], 1) ** (1 / 3))))
-    # Top level: one cell at least as wide as the data, so a block holds everything.
-    w0 = extent * 1.000001 / (2 ** levels)
-    width = F.lit(w0) * F.pow(F.lit(2.0), F.col("level"))
-    all_levels = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
-
-    capped.select("*", all_levels).select(
-        "group", "level", "tid", "label", *AXES,
-        *[_cell(a, origin[a], width).alias(f"c{a}") for a in AXES]
-    ).write.parquet(f"{work}/cells")
-    tcells = spark.read.parquet(f"{work}/cells")
-    counts = tcells.groupBy("group", "level", "cx", "cy", "cz").agg(F.count(F.lit(1)).alias("_n"))
-
-    def neighbour_cells(df: DataFrame) -> DataFrame:
-        own = df.select("*", *[_cell(a, origin[a], width).alias(f"q{a}") for a in AXES])
-        offs = F.explode(F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"),
-                                            F.lit(c).alias("dz")) for a, b, c in OFFSETS]))
-        return own.select("*", offs.alias("_o")).select(
-            "*", (F.col("qx") + F.col("_o.dx")).alias("cx"),
-            (F.col("qy") + F.col("_o.dy")).alias("cy"),
-            (F.col("qz") + F.col("_o.dz")).alias("cz")).drop("_o")
-
-    keff_col = _keff_expr(keff)
-    # Queries fan out (27 cells, then every row of those cells), so they are spread
-    # over all shuffle partitions by point first; the ranking window then reuses it.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    qpts = qpts.repartition(parts, "group", *AXES)
-    blocks = (neighbour_cells(qpts.select("*", all_levels))
-              .join(counts, ["group", "level", "cx", "cy", "cz"])
-              .groupBy("group", *AXES, "level").agg(F.sum("_n").alias("_block")))
-    # A block holding a few times k rows usually holds k inside its radius too.
-    (blocks.where((F.col("_block") >= F.lit(START_FACTOR) * keff_col)
-                  | (F.col("level") >= levels))
-     .groupBy("group", *AXES).agg(F.min("level").alias("level"))
-     .write.parquet(f"{work}/pending-0"))
-    pending = spark.read.parquet(f"{work}/pending-0").repartition(parts, "group", *AXES)
-
-    tq = tcells.select("group", "level", "cx", "cy", "cz", "tid", "label",
-                       *[F.col(a).alias(f"t{a}") for a in AXES])
+    capped = train.select("group", "tid", "label", *AXES).withColumn(
+        "_rn", F.row_number().over(by_point)).where(F.col("_rn") <= k).drop("_rn")
+    rows = _leaves(capped, leaf_rows, f"{work}/leaves")
+    boxes = rows.groupBy("group", "leaf").agg(
+        *[F.min(a).alias(f"low_{a}") for a in AXES], *[F.max(a).alias(f"high_{a}") for a in AXES],
+        F.count(F.lit(1)).alias("n")).toPandas()
+    shared = spark.sparkContext.broadcast({group: own for group, own in boxes.groupby("group")})
+
+    def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, points in batch.groupby("group"):
+                if (own := shared.value.get(group)) is None:
+                    continue
+                low, high = (own[[f"{side}_{a}" for a in AXES]].to_numpy() for side in ("low", "high"))
+                counts, leaves = own["n"].to_numpy(), own["leaf"].to_numpy()
+                step = max(1, _COMPARED_AT_ONCE // len(own))
+                for start in range(0, len(points), step):
+                    part = points.iloc[start:start + step]
+                    read, radius = _reach(part[list(AXES)].to_numpy(), low, high, counts, min(k, counts.sum()), slack)
+                    point, leaf = np.nonzero(read)
+                    yield part.iloc[point].assign(leaf=leaves[leaf], radius=radius[point])
+
+    points = queries.select("group", *AXES).distinct()
+    pairs = points.mapInPandas(reach, f"`group` {points.schema['group'].dataType.simpleString()}, "
+                                      "x double, y double, z double, leaf long, radius double")
+    met = rows.select(F.col("group").alias("_group"), F.col("leaf").alias("_leaf"), "tid", "label",
+                      *[F.col(a).alias(f"t{a}") for a in AXES])
     d2 = reduce(lambda s, a: s + (F.col(a) - F.col(f"t{a}")) * (F.col(a) - F.col(f"t{a}")),
                 AXES[1:], (F.col("x") - F.col("tx")) * (F.col("x") - F.col("tx")))
-    w = F.lit(w0) * F.pow(F.lit(2.0), F.col("level"))
-    edge = reduce(F.least, [w + F.least(F.col(a) - (F.lit(origin[a]) + F.col(f"q{a}") * w),
-                                        F.lit(origin[a]) + (F.col(f"q{a}") + 1) * w - F.col(a))
-                            for a in AXES])
-    query_key = Window.partitionBy("group", *AXES)
-    order = query_key.orderBy("d2", "tid")
-    rounds = 0
-    while not pending.isEmpty():
-        rounds += 1
-        if rounds > levels + 2:
-            raise RuntimeError("neighbour search did not converge")
-        # Squared acceptance radius, computed once per query before meeting candidates.
-        limit = F.when(F.col("level") >= levels, F.lit(float("inf"))).otherwise(
-            F.lit(slack * slack) * edge * edge)
-        with_limit = neighbour_cells(pending).withColumn("_limit", limit).drop("qx", "qy", "qz")
-        cand = with_limit.join(tq, ["group", "level", "cx", "cy", "cz"]).select(
-            "group", *AXES, "level", d2.alias("_raw"), "tid", "label", "_limit")
-        # Only rows well inside the block's guaranteed radius can be part of an accepted
-        # answer, so the rest are dropped before ranking. Every row outside the block is
-        # at least the radius away, so after rounding it still sorts after them.
-        top = (cand.where(F.col("_raw") + 1e-8 < F.col("_limit"))
-               .withColumn("d2", rounded_9(F.col("_raw")))
-               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keff_col))
-        ok = F.count(F.lit(1)).over(query_key) >= keff_col
-        (top.withColumn("ok", ok.cast("int")).select("group", *AXES, "level", F.col("rank").cast("int"),
-                                         "tid", "label", "d2", "ok")
-         .write.partitionBy("ok").parquet(f"{work}/found/round={rounds}"))
-        done = spark.read.option("basePath", f"{work}/found").parquet(
-            f"{work}/found/round={rounds}")
-        accepted = done.where(F.col("ok") == 1).select("group", *AXES)
-        (pending.join(accepted, ["group", *AXES], "left_anti")
-         .select("group", *AXES, (F.col("level") + 1).alias("level"))
-         .write.parquet(f"{work}/pending-{rounds}"))
-        pending = spark.read.parquet(f"{work}/pending-{rounds}").repartition(
-            parts, "group", *AXES)
-    if rounds == 0:
-        return empty
-    found = spark.read.parquet(f"{work}/found")
-    return found.where(F.col("ok") == 1).select("group", *AXES, "rank", "tid", "label", "d2")
+    order = Window.partitionBy("group", *AXES).orderBy("d2", "tid")
+    return (pairs.join(met, (F.col("group") == F.col("_group")) & (F.col("leaf") == F.col("_leaf")))
+            .withColumn("_raw", d2).where(F.col("_raw") <= F.col("radius") + 1e-8)
+            .withColumn("d2", rounded_9(F.col("_raw")))
+            .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+            .select("group", *AXES, "rank", "tid", "label", "d2"))
 
 
 def neighbour_share(queries: DataFrame, train: DataFrame, k: int, **kw) -> DataFrame:

@@ -10,6 +10,7 @@ from fundcast.operators.metrics import log_loss
 from fundcast.plans.exploration import FOLDS, labelled_view
 from fundcast.plans.features import KNN_COLUMNS
 from fundcast.plans.scoring import training_folds
+from fundcast.session import work_folder
 
 K_FINAL = 98
 K_SWEEP = list(range(70, 120, 2))
@@ -53,20 +54,27 @@ def knn_out_of_fold(points: DataFrame, folds: DataFrame, k: int = K_FINAL, k_fol
         share.select(F.col("qid").alias("id"), F.col("knn_pred").alias("score")), "id", "left")
 
 
-def cached_points(labelled: DataFrame) -> DataFrame:
-    """The point table, computed once and kept for the search's several passes."""
-    return knn_points(labelled).persist()
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written once to the shared work folder, since the search reads it several times."""
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_points(labelled: DataFrame) -> DataFrame:
+    """The point table of all loans."""
+    return stored(knn_points(labelled), "points")
 
 
 def knn_expiry_scores(spark: SparkSession, base_dir: str, k: int = K_FINAL) -> DataFrame:
-    return knn_scores_of(cached_points(labelled_view(spark, base_dir)), k)
+    return knn_scores_of(stored_points(labelled_view(spark, base_dir)), k)
 
 
 def approx_knn_scores(spark: SparkSession, base_dir: str, k: int = K_FINAL) -> DataFrame:
     """Neighbour share where a block answer is accepted when its k-th distance is within
     twice the guaranteed radius, so the chosen neighbours are never more than twice as
     far as the exact k-th neighbour."""
-    return knn_scores_of(cached_points(labelled_view(spark, base_dir)), k, slack=2.0)
+    return knn_scores_of(stored_points(labelled_view(spark, base_dir)), k, slack=2.0)
 
 
 def knn_k_sweep(spark: SparkSession, base_dir: str, ks: list[int] | None = None,
@@ -75,8 +83,8 @@ def knn_k_sweep(spark: SparkSession, base_dir: str, ks: list[int] | None = None,
     ks = ks or K_SWEEP
     labelled = labelled_view(spark, base_dir)
     folds = training_folds(labelled)
-    pts = _complete(knn_points(labelled).where(F.col("split") == "train")).join(
-        folds.select("id", "fold"), "id").persist()
+    pts = stored(_complete(knn_points(labelled).where(F.col("split") == "train")).join(
+        folds.select("id", "fold"), "id"), "training-points")
     queries = pts.select(F.col("id").alias("qid"), F.col("fold").alias("group"), "label",
                          "x", "y", "z")
     train = neighbors.cross_fold_training(pts.withColumnRenamed("id", "tid"), FOLDS)

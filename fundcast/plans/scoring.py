@@ -140,7 +140,7 @@ def out_of_fold_scores(spark: SparkSession, base_dir: str, k: int = FOLDS,
         return bayes.out_of_fold(description_terms(labelled), folds, k)
     if scorer == "knn":
         from fundcast.plans import neighbors
-        return neighbors.knn_out_of_fold(neighbors.cached_points(labelled), folds, k_folds=k)
+        return neighbors.knn_out_of_fold(neighbors.stored_points(labelled), folds, k_folds=k)
     raise ValueError(f"unknown scorer {scorer!r}")
 
 

@@ -41,7 +41,7 @@ def test_exact_knn_matches_brute_force(spark, k):
                               "qid long, group int, x double, y double, z double")
     t = spark.createDataFrame([(i, g, l, x, y, z) for i, (g, l, x, y, z) in ts.items()],
                               "tid long, group int, label int, x double, y double, z double")
-    got = {r.qid: r.knn_pred for r in neighbors.neighbour_share(q, t, k).collect()}
+    got = {r.qid: r.knn_pred for r in neighbors.neighbour_share(q, t, k, leaf_rows=16).collect()}
     want = brute(qs, ts, k)
     assert got.keys() == want.keys()
     for i in want:
@@ -71,6 +71,23 @@ def test_approximate_search_bounds(spark):
         assert ak[p] ** 0.5 <= 2 * ek[p] ** 0.5 + 1e-9
 
 
+def test_dense_regions_get_small_leaves(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    # Nearly all rows lie in a millionth of the space.
+    points = np.concatenate([rng.normal(0, 1e-6, (3000, 3)), rng.normal(0, 1, (100, 3))])
+    t = spark.createDataFrame([(i, 0, i % 2, *map(float, p)) for i, p in enumerate(points)],
+                              "tid long, group int, label int, x double, y double, z double")
+    queries = t.where("tid % 50 = 0").select("group", "x", "y", "z")
+    found = neighbors.knn_search(queries, t, 9, leaf_rows=64, work_dir=str(tmp_path)).collect()
+    leaves = spark.read.parquet(str(tmp_path / "leaves"))
+    assert leaves.groupBy("leaf").count().agg(F.max("count")).first()[0] <= 64 and leaves.count() == 3100
+    for i in range(0, 3100, 50):
+        d2 = np.round(((points - points[i]) ** 2).sum(axis=1), 9)
+        want = sorted(range(3100), key=lambda j: (d2[j], j))[:9]
+        assert [r.tid for r in sorted((r for r in found if (r.x, r.y, r.z) == tuple(points[i])),
+                                      key=lambda r: r.rank)] == want
+
+
 def test_cross_fold_groups(spark):
     t = spark.createDataFrame([(1, 0, 0, 0.0, 0.0, 0.0)], "tid long, label int, fold int, x double, y double, z double")
     assert sorted(r.group for r in neighbors.cross_fold_training(t, 5).collect()) == [1, 2, 3, 4]
