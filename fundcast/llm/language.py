@@ -8,12 +8,12 @@ words of labelled texts, where a backward pass gives each piece its expected cou
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ SAMPLE_WORDS = 100_000
 # Runs of letters longer than this are scored in slices; nothing of a text is left out.
 WORD_CHARS = 32
 ROUNDS = 2
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -99,7 +99,7 @@ class PieceModel:
         out = np.empty((len(words), len(self.languages)))
         for rows, codes, lengths in _by_length(words):
             ahead = self.forward(codes)[1]
-            out[rows] = np.log(ahead[lengths, np.arange(len(rows))])
+            out[rows] = np.log(np.maximum(ahead[lengths, np.arange(len(rows))], np.finfo(float).tiny))
         return out
 
     def expected_counts(self, words: list[str], counts: np.ndarray) -> np.ndarray:

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +35,7 @@ _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # A declared type: names with their brackets, joined by "|", as in "str | None" or "&'static str".
 _TYPE_PART = r"(?:[A-Za-z_][\w.]*+(?:::[\w.]++)*+)?+(?>[\[<](?:[^=\n:]|::)*[\]>])?+[?!]?+"
 _TYPE = rf"(?:&'\w++[ \t]++|[&*])*+{_TYPE_PART}(?:[ \t]*+\|[ \t]*+{_TYPE_PART})*+"
-_PAIR = re.compile(rf"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]{{0,99}}+)["']?
+_PAIR = re.compile(rf"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]*+)["']?
     (?:\[\w*+\](?=[ \t]*+=[ \t]*+["']))?+[ \t]*+
     (?:(?::[ \t]*+{_TYPE}|string\b)(?:[ \t]++=(?![=>])|=(?=[ \t]*+["']))|:=|=>|=(?!=)|:(?!:))[ \t]*+
     (?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"',;(){{}}\[\]]+))""", re.VERBOSE)
@@ -94,9 +96,11 @@ def scan_text(text: str | None) -> list[tuple[int, int, str]]:
     A literal that lies within a span of a known format is not reported again.
     """
     text = text or ""
-    known = known_formats(text)
-    extra = [s for s in assigned_literals(text) if not any(
-        a <= s[0] and s[1] <= b for a, b, _ in known)] if "=" in text or ":" in text else []
+    known = sorted(known_formats(text))
+    starts = [a for a, _, _ in known]
+    reach = list(accumulate((b for _, b, _ in known), max))  # the furthest end so far
+    extra = [s for s in (assigned_literals(text) if "=" in text or ":" in text else [])
+             if not (at := bisect_right(starts, s[0])) or reach[at - 1] < s[1]]
     return sorted(known + extra, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -32,7 +32,7 @@ MIN_DOCUMENTS = 5
 MIN_RATIO = 9
 
 # Letters that look like Latin ones, and digits and signs used in their place.
-LOOKS_LIKE = dict(zip("абвгеёзіјкмнорѕтухԁһԛԝαβεηικνορτυχω", "a6breesijkmhopstyxdhqwabeniknoptuxw"))
+LOOKS_LIKE = dict(zip("авгеёзіјкмнорѕтухԁһԛԝαβεηικνορτυχω", "abreesijkmhopstyxdhqwabeniknoptuxw"))
 STANDS_FOR = dict(zip("013457@$!", "oieastasi"))
 # Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Han.
 _UNSPACED = "[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\U00020000-\U0003ffff]"

@@ -207,3 +207,12 @@ def test_quality_keeps_prose_and_finds_junk(spark):
     got = {r.doc_id: r.p_good for r in quality.quality(frame(spark, prose + junk + [None])).collect()}
     assert min(got[i] for i in range(90)) > 0.5 > max(got[i] for i in range(90, 101))
     assert quality.quality(frame(spark, [])).count() == 0
+
+
+def test_numerals_are_no_letters_and_marks_stay_with_theirs():
+    assert language.letter_words("½ ② Ⅷ 12") == []
+    assert language.letter_words("हिन्दी ABC") == ["हिन्दी", "abc"]
+
+
+def test_letters_without_a_latin_double_stay_letters():
+    assert toxicity.folded("дебил").split() == [toxicity.folded("дебил").strip()]

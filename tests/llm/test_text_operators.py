@@ -249,6 +249,14 @@ def test_secrets_follow_assignments():
     assert secret_scan.scan_text(None) == secret_scan.scan_text("") == []
 
 
+def test_secrets_under_long_names_and_among_many_others():
+    # Made-up secrets.
+    text = f'{"very_" * 60}secret_key = "q8Zr5Wn2Lk7Xv1"'
+    assert [text[a:b] for a, b, _ in secret_scan.scan_text(text)] == ["q8Zr5Wn2Lk7Xv1"]
+    many = "\n".join(f'token = "q8Zr5Wn2Lk7Xv{i}"\ndb_pwd = "w3Ks8Ym1Pd6Tb{i}"' for i in range(20_000))
+    assert len(secret_scan.scan_text(many)) == 40_000
+
+
 @pytest.mark.parametrize("line", [
     'db_pwd{blanks}= "{value}"', 'db_pwd ={blanks}"{value}"', "db_pwd\t\t:{blanks}{value}",
     'auth_credential: str = "{value}"', "auth_credential:string='{value}'", 'db_pwd: str | None = "{value}"',
