@@ -1,18 +1,16 @@
 """Cross-validated model selection for the logistic model: regularization strength and
 recursive feature elimination.
 
-Every fit is an MLlib job over the cached, standardized training rows; folds run
-concurrently from a small driver thread pool, which Spark schedules as parallel jobs.
+All models of a step are fitted together, in a few passes over the standardized training rows.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundcast.operators import metrics, models
+from fundcast.operators import models
+from fundcast.operators.logistic import FoldModel, fit_folds
 from fundcast.plans.exploration import FOLDS
 from fundcast.plans.modelling import ExpiryModels
 
@@ -20,72 +18,43 @@ C_VALUES = [10.0 ** e for e in range(-3, 5)]
 
 
 def standardized_training(run: ExpiryModels) -> DataFrame:
-    """Training rows of the stacked table with the 12 logistic inputs z-scored by
-    training statistics, their fold, and label; cached for the many fits."""
+    """Training rows of the stacked table with the 12 logistic inputs z-scored by training
+    statistics, their fold, and label; written once, since every pass reads them."""
     cols = models.LOGISTIC_FEATURES
     train = run.stacked().where(F.col("split") == "train")
     z = models.standardized(train, train, cols).join(run.folds().select("id", "fold"), "id")
-    return z.select("id", "label", "fold", *cols).persist()
-
+    return run._store("standardized_training", z.select("id", "label", "fold", *cols))
 
-def held_out_loss(model, held: DataFrame, cols: list[str]) -> float:
-    scored = models.positive_probability(model, models.assemble(held, cols)).join(
-        held.select("id", "label"), "id").select(F.lit("m").alias("model"), "label", "score")
-    return metrics.log_loss(scored).first()["log_loss"]
 
-
-def _fit(train: DataFrame, cols: list[str], c: float):
-    n = train.count()
-    return models.logistic_estimator(n, c).fit(models.assemble(train, cols))
+def _mean_score(fitted: list[FoldModel]) -> float | None:
+    """The mean negative log loss over the folds that hold rows."""
+    losses = [m.held_out_loss for m in fitted if m.held_out_loss is not None]
+    return -float(sum(losses)) / len(losses) if losses else None
 
 
 def regularization_sweep(spark: SparkSession, base_dir: str, cs: list[float] | None = None,
-                         run: ExpiryModels | None = None, threads: int = 4) -> DataFrame:
+                         run: ExpiryModels | None = None) -> DataFrame:
     """Mean held-out negative log loss over the folds for each C."""
-    cs = cs or C_VALUES
-    run = run or ExpiryModels(spark, base_dir)
-    data = standardized_training(run)
-    cols = models.LOGISTIC_FEATURES
-
-    def one(task):
-        c, f = task
-        model = _fit(data.where(F.col("fold") != f), cols, c)
-        return c, -held_out_loss(model, data.where(F.col("fold") == f), cols)
-
-    tasks = [(c, f) for c in cs for f in range(FOLDS)]
-    with ThreadPoolExecutor(threads) as pool:
-        results = list(pool.map(one, tasks))
-    rows = [(c, sum(v for cc, v in results if cc == c) / FOLDS) for c in cs]
-    return spark.createDataFrame(rows, "c double, mean_neg_log_loss double")
-
+    cs, cols = cs or C_VALUES, models.LOGISTIC_FEATURES
+    data = standardized_training(run or ExpiryModels(spark, base_dir))
+    fitted = fit_folds(data, cols, [FoldModel(f, c, cols) for c in cs for f in range(FOLDS)])
+    return spark.createDataFrame([(c, _mean_score([m for m in fitted if m.c == c])) for c in cs],
+                                 "c double, mean_neg_log_loss double")
 
-def elimination_path(data: DataFrame, fold: int, cols: list[str]) -> list[tuple[int, float]]:
-    """Drop the smallest |coefficient| one at a time, refitting on the other folds;
-    the held-out negative log loss at each feature count."""
-    train = data.where(F.col("fold") != fold)
-    held = data.where(F.col("fold") == fold)
-    current = list(cols)
-    out = []
-    while current:
-        model = _fit(train, current, 1.0)
-        out.append((len(current), -held_out_loss(model, held, current)))
-        coef = model.coefficients.toArray()
-        weakest = min(range(len(current)), key=lambda i: (abs(coef[i]), i))
-        current = [c for i, c in enumerate(current) if i != weakest]
-    return out
 
+def feature_elimination(spark: SparkSession, base_dir: str, run: ExpiryModels | None = None) -> DataFrame:
+    """Mean held-out negative log loss over the folds for 1 to 12 features.
 
-def feature_elimination(spark: SparkSession, base_dir: str, run: ExpiryModels | None = None,
-                        threads: int = 5) -> DataFrame:
-    """Mean held-out negative log loss over the folds for 1 to 12 features chosen by
-    recursive elimination inside each fold."""
-    run = run or ExpiryModels(spark, base_dir)
-    data = standardized_training(run)
+    Inside each fold, the feature with the smallest absolute coefficient is dropped and the
+    rest fitted again, starting from the coefficients found before.
+    """
     cols = models.LOGISTIC_FEATURES
-    with ThreadPoolExecutor(threads) as pool:
-        paths = list(pool.map(lambda f: elimination_path(data, f, cols), range(FOLDS)))
-    rows = []
-    for m in range(1, len(cols) + 1):
-        vals = [v for path in paths for count, v in path if count == m]
-        rows.append((m, sum(vals) / len(vals)))
-    return spark.createDataFrame(rows, "feature_count int, mean_neg_log_loss double")
+    data = standardized_training(run or ExpiryModels(spark, base_dir))
+    fitted, rows = [FoldModel(f, 1.0, list(cols)) for f in range(FOLDS)], []
+    for count in range(len(cols), 0, -1):
+        fit_folds(data, cols, fitted)
+        rows.append((count, _mean_score(fitted)))
+        for model in fitted:
+            size = dict(zip(cols, abs(model.coefficients)))
+            model.columns.remove(min(model.columns, key=size.__getitem__))
+    return spark.createDataFrame(rows[::-1], "feature_count int, mean_neg_log_loss double")

@@ -1,10 +1,11 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fundcast.functions.text import english_stop_words, tokens
-from fundcast.operators import features, text
+from fundcast.operators import features, profile, text
 from fundcast.plans import features as jobs
 
 from .support import assert_same_rows, duck_frame
@@ -89,3 +90,21 @@ def test_medians_and_standardize(spark):
     z = features.standardize(train, train, ["a", "b"]).collect()
     mu, sd = 4.0, math.sqrt(((1 - 4) ** 2 + (2 - 4) ** 2 + 1 + 36) / 4)
     assert z[0].z_a == pytest.approx((1 - mu) / sd) and z[0].z_b == 0.0 and z[2].z_b is None
+
+
+def test_expiry_rates_by_bin_and_their_trend(spark, sf001):
+    rows = jobs.loan_features(spark, sf001).where("split = 'train'").toPandas()
+    found = jobs.expiry_rate_by_bin(spark, sf001).toPandas()
+    assert len(found) == 20
+    for name, top in (("percentage_women", 100.0), ("description_word_count", 500.0)):
+        width, shares = top / 10, []
+        for r in found[found.feature == name].itertuples():
+            upper = rows[name] <= top if r.bin == 9 else rows[name] < (r.bin + 1) * width
+            inside = rows.label[(rows[name] >= r.bin * width) & upper]
+            assert (r.row_count, r.bin_center) == (len(inside), (r.bin + 0.5) * width)
+            assert r.expired_share == pytest.approx(inside.mean(), nan_ok=True)
+            shares += [(r.bin_center, inside.mean())] * (len(inside) > 0)
+        line = profile.expiry_rate_trend(spark.createDataFrame(found[found.feature == name])
+                                         .where("row_count > 0")).first()
+        slope, intercept = np.polyfit(*np.array(shares).T, 1)
+        assert (line.points, line.slope, line.intercept) == (len(shares), pytest.approx(slope), pytest.approx(intercept))

@@ -5,6 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fundcast.functions.parse import is_bad_timestamp
 from fundcast.operators import ingest
 from fundcast.plans import ingest as jobs
 from fundcast.schemas import LOAN_DETAILS_TABLE, LOAN_SNAPSHOTS_TABLE
@@ -140,3 +141,9 @@ def test_json_round_trip(spark, sf001):
     assert json.loads(flat[0].payments) == [{"amount": 1}]
     _, rejects = ingest.quarantine(det)
     assert [r.reason for r in rejects.collect()] == ["unparseable_json"]
+
+
+def test_a_date_with_a_line_break_is_no_date(spark):
+    texts = ["2017-01-02T03:04:05Z", "2017-01-02T03:04:05", "2017-01-02T03:04:05Z\n", "2017-01-02", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(is_bad_timestamp(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [False, False, True, True, False]

@@ -3,6 +3,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundcast.operators import topics
+from fundcast.plans import topics as jobs
+
+from .support import data_dir
 
 
 def test_lsa_matches_numpy_svd(spark):
@@ -43,3 +46,8 @@ def test_topics_never_exceed_the_rank(spark):
     rows = [(i, f"t{j:02d}", float(dense[i, j])) for i in range(30) for j in range(12)]
     _, v, s = topics.fit_lsa(spark.createDataFrame(rows, "id long, token string, weight double"), k=10)
     assert len(s) == 4 and v.shape == (12, 4)
+
+
+def test_one_topic_is_reported_as_one(spark):
+    row = jobs.lsa_explained_variance(spark, data_dir("sf0.001"), k=1).first()
+    assert row.topics == 1 and 0 < row.explained_variance_ratio < 1
