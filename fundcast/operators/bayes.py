@@ -58,6 +58,17 @@ def fit(doc_terms: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
     return terms.select("token", "delta"), prior + absent_sum
 
 
+def term_evidence(doc_terms: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per term: the documents of each class that hold it, the share of label 1 among them, and
+    how far holding it, rather than not, moves the log-odds of label 1."""
+    found = doc_terms.select("id", "token").distinct().join(labels.select("id", "label"), "id")
+    sizes = labels.agg(*[F.count_if(F.col("label") == c).alias(f"n{c}") for c in (0, 1)])
+    counts = found.groupBy("token").agg(*[F.count_if(F.col("label") == c).alias(f"d{c}") for c in (0, 1)])
+    delta = _theta_terms(*[F.col(c) for c in ("d0", "d1", "n0", "n1")])["delta"]
+    return counts.crossJoin(F.broadcast(sizes)).select(
+        "token", "d0", "d1", (F.col("d1") / (F.col("d0") + F.col("d1"))).alias("share"), delta.alias("delta"))
+
+
 def score(terms: DataFrame, empty_logit: float, doc_terms: DataFrame, ids: DataFrame,
           name: str = "score") -> DataFrame:
     """P(label 1) for every id of ``ids``; a document with no known term still scores."""

@@ -48,3 +48,23 @@ def ordinal_within(df: DataFrame, group_cols: list[str], order_cols: list[Column
     return (out.withColumn(name, (F.col("_bucket_offset") + F.col("_local")).cast("long"))
             .drop("_bucket", "_local", "_bucket_offset", "_s_bucket",
                   *[f"_s_{c}" for c in group_cols]))
+
+
+def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], bucket: Column,
+                 sums: list[str]) -> DataFrame:
+    """Replace each column of ``sums`` by its total over the group's rows up to this one, ties included.
+
+    As in ``ordinal_within``, ``bucket`` must never decrease along ``order_cols``; only one
+    bucket of a group is ever sorted in a task.
+    """
+    b = df.withColumn("_bucket", bucket)
+    upto = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
+    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    local = b.withColumns({c: F.sum(c).over(upto) for c in sums})
+    before = b.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(c) for c in sums]).select(
+        *[F.col(c).alias(f"_s_{c}") for c in [*group_cols, "_bucket"]],
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in sums])
+    keys = [*group_cols, "_bucket"]
+    out = local.join(before, reduce(lambda a, c: a & c, [local[c].eqNullSafe(before[f"_s_{c}"]) for c in keys]))
+    return out.withColumns({c: F.col(c) + F.col(f"_before_{c}") for c in sums}).drop(
+        "_bucket", *[f"_s_{c}" for c in keys], *[f"_before_{c}" for c in sums])

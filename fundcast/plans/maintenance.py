@@ -26,17 +26,22 @@ def partial_load_audit(spark: SparkSession, base_dir: str, folder: str | None =
         "file_index", *maintenance.AUDIT_COUNTS)
 
 
-def refresh_loan_outcomes(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+def refreshed_loans(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Load new loans, then bring every stored loan up to its latest known state.
 
-    The refreshed table is written beside the old one, to ``<folder>/loan`` (a fresh work
+    Returns the stored columns and ``fetched_at``, when a loan's state was fetched. The refreshed table is written beside the old one, to ``<folder>/loan`` (a fresh work
     folder by default), so a job that stops leaves the old table as it was.
     """
     folder = folder or work_folder(spark, "refreshed")
     loans = loaded_store(spark, base_dir).table("loan")
     fresh = maintenance.refresh_loans(loans, read_table(spark, base_dir, "loan_details"))
     fresh.write.mode("overwrite").parquet(f"{folder}/loan")
-    return spark.read.schema(fresh.schema).parquet(f"{folder}/loan").select(
+    return spark.read.schema(fresh.schema).parquet(f"{folder}/loan")
+
+
+def refresh_loan_outcomes(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """What ``refreshed_loans`` changes: each loan's status, funds, lenders and when they were fetched."""
+    return refreshed_loans(spark, base_dir, folder).select(
         "id", "file_index", "status", "funded_amount", "lender_count", "fetched_at")
 
 

@@ -167,7 +167,7 @@ SELECT id, CASE WHEN z >= 0 THEN 1 / (1 + exp(-z)) ELSE exp(z) / (1 + exp(z)) EN
 """
 
 
-def _token_rows_sql(column: str, stop_words: list[str] | None = None) -> str:
+def token_rows_sql(column: str, stop_words: list[str] | None = None) -> str:
     from fundcast.plans.exploration import LABELLED_SPLIT_SQL
     from fundcast.plans.features import duck_tokens
     stop = ""
@@ -178,6 +178,6 @@ def _token_rows_sql(column: str, stop_words: list[str] | None = None) -> str:
             f"FROM ({LABELLED_SPLIT_SQL})){stop}")
 
 
-NAIVE_BAYES_TAG_SCORES_SQL = naive_bayes_sql(_token_rows_sql("tag_text"), "nb_tag_prob")
+NAIVE_BAYES_TAG_SCORES_SQL = naive_bayes_sql(token_rows_sql("tag_text"), "nb_tag_prob")
 NAIVE_BAYES_DESCRIPTION_SCORES_SQL = naive_bayes_sql(
-    _token_rows_sql("description", english_stop_words()), "nb_prob")
+    token_rows_sql("description", english_stop_words()), "nb_prob")
