@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundcast.operators.profile import SKETCH_BUCKETS
 from fundcast.operators.ranking import running_sums
 
+BUCKETS = 256  # ranges of a number's values that are sorted apart
+
 
 def input_drift(train: DataFrame, current: DataFrame, numbers: list[str], texts: list[str]) -> DataFrame:
     """One row per input: missing shares, the shift between both groups, and the share of unseen values.
@@ -27,13 +28,13 @@ def input_drift(train: DataFrame, current: DataFrame, numbers: list[str], texts:
         *[F.count_if(F.col("group") == g).alias(g) for g in ("old", "new")]).checkpoint()
 
     present = F.col("number").isNotNull() | F.col("text").isNotNull()
-    grid = [i / SKETCH_BUCKETS for i in range(1, SKETCH_BUCKETS)]
+    grid = [i / BUCKETS for i in range(1, BUCKETS)]
     totals = counts.groupBy("input").agg(
         *[F.sum(g).alias(f"{g}_rows") for g in ("old", "new")],
         *[F.coalesce(F.sum(F.when(present, F.col(g))), F.lit(0)).alias(f"{g}_n") for g in ("old", "new")],
         F.min(F.when(F.col("old") > 0, F.col("number"))).alias("low"),
         F.max(F.when(F.col("old") > 0, F.col("number"))).alias("high"),
-        F.percentile_approx("number", grid, 10 * SKETCH_BUCKETS).alias("bounds"))
+        F.percentile_approx("number", grid, 10 * BUCKETS).alias("bounds"))
 
     def gap(old: str, new: str):
         return F.abs(F.try_divide(F.col(old), F.col("old_n")) - F.try_divide(F.col(new), F.col("new_n")))

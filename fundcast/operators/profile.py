@@ -1,9 +1,7 @@
 """Numeric profiles: summaries, exact and approximate quantiles, histograms, densities.
 
-Exact quantiles are found without sorting a whole column in one task: a mergeable
-quantile sketch cuts each column into buckets, exact counts per bucket locate the
-order statistics, and only the distinct values of the buckets that hold them are
-sorted.
+Exact quantiles are found without sorting a column: a mergeable quantile sketch gives
+limits around each of them, and only the values between these limits are compared.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_BUCKETS = 256
+SKETCH_ACCURACY = 10_000
 
 
 def to_long(df: DataFrame, keys: list[str], cols: list[str], name: str = "column_name") -> DataFrame:
@@ -25,51 +23,51 @@ def to_long(df: DataFrame, keys: list[str], cols: list[str], name: str = "column
             .where(F.col("value").isNotNull()))
 
 
-def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
+def exact_quantiles(long: DataFrame, keys: list[str], probs: list[float],
+                    accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Per group of ``keys``: ``n`` and ``q<i>`` for each probability, interpolated
     linearly between order statistics at position p * (n - 1) (the usual definition).
 
-    ``long`` has the key columns and a non-NULL double ``value``.
+    ``long`` has the key columns and a non-NULL double ``value``. Groups are few: columns,
+    classes, countries. A quantile sketch, whose ranks are off by at most n / accuracy, gives
+    limits around each quantile. Rows below them are only counted; just the distinct values
+    between them, about 6 n / accuracy of n rows, are shuffled and sorted.
     """
-    grid = [i / SKETCH_BUCKETS for i in range(1, SKETCH_BUCKETS)]
-    sketch = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("value", grid, 10 * SKETCH_BUCKETS).alias("_bounds"))
-    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
-    bucketed = counts.join(sketch, keys).withColumn(
-        "_b", F.size(F.filter(F.col("_bounds"), lambda x: x < F.col("value"))))
-    sizes = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_rows"))
-    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_off", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    # Positions (0-based) of the two order statistics around each probability.
-    targets = sketch.select(*keys, "_n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)
-    ])).alias("t")).select(*keys, "_n", "t.qi", "t.p")
-    pos = F.col("p") * (F.col("_n") - 1)
-    targets = (targets.withColumn("_lo", F.floor(pos)).withColumn("_frac", pos - F.floor(pos))
-               .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1)))
-    wanted = targets.select(*keys, "qi", F.explode(F.array(
-        F.struct(F.lit("lo").alias("side"), F.col("_lo").alias("idx")),
-        F.struct(F.lit("hi").alias("side"), F.col("_hi").alias("idx")))).alias("w")) \
-        .select(*keys, "qi", "w.side", "w.idx")
-    located = wanted.join(sizes, keys).where(
-        (F.col("idx") >= F.col("_off")) & (F.col("idx") < F.col("_off") + F.col("_rows")))
-    needed = located.select(*keys, "_b").distinct()
-    inner = bucketed.join(needed, keys + ["_b"], "left_semi")
-    w = Window.partitionBy(*keys, "_b").orderBy("value")
-    inner = inner.withColumn("_upto", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    inner = inner.join(sizes.select(*keys, "_b", "_off"), keys + ["_b"])
-    inner = inner.withColumn("_first", F.col("_off") + F.col("_upto") - F.col("_c"))
-    picked = located.select(*keys, "qi", "side", "idx", "_b").join(inner, keys + ["_b"]).where(
-        (F.col("idx") >= F.col("_first")) & (F.col("idx") < F.col("_first") + F.col("_c")))
-    pivoted = picked.groupBy(*keys, "qi").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("_vlo"),
-        F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("_vhi"))
-    q = pivoted.join(targets.select(*keys, "qi", "_frac"), keys + ["qi"]).withColumn(
-        "q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    wide = q.groupBy(*keys).agg(*[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q{i}")
-                                  for i in range(len(probs))])
-    return sketch.select(*keys, F.col("_n").alias("n")).join(wide, keys, "left")
+    margin = 3 / accuracy
+    limits = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    sketch = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                     F.percentile_approx("value", limits, accuracy).alias("_limits"))
+    # In small groups the margin may be less than a row, so all of their values are compared.
+    whole = F.col("n") <= 4 * accuracy
+    targets = F.array(*[F.struct(
+        F.lit(i).alias("qi"), (F.lit(float(p)) * (F.col("n") - 1)).alias("at"),
+        F.when(~whole, F.col("_limits")[2 * i]).alias("low"),
+        F.when(~whole, F.col("_limits")[2 * i + 1]).alias("high")) for i, p in enumerate(probs)])
+    sketch = sketch.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "n", targets.alias("_targets"))
+    same = reduce(lambda a, b: a & b, [long[k].eqNullSafe(sketch[f"_s_{k}"]) for k in keys])
+    near = long.join(F.broadcast(sketch), same).select(*keys, "value", F.explode("_targets").alias("t")).where(
+        F.col("t.high").isNull() | (F.col("value") <= F.col("t.high")))
+    # All values below the lower limit fall together as one NULL, which sorts first.
+    counts = near.groupBy(*keys, "t.qi", "t.at", F.when(
+        F.col("t.low").isNull() | (F.col("value") >= F.col("t.low")), F.col("value")).alias("value")).agg(
+            F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy(*keys, "qi", "at").orderBy(F.asc_nulls_first("value")))
+    ranked = counts.withColumn("_upto", upto)
+
+    def order_statistic(position: Column) -> Column:
+        return F.min_by("value", F.when(F.col("_upto") > position, F.col("_upto")))
+
+    lower, part = F.floor("at"), F.col("at") - F.floor("at")
+    found = ranked.groupBy(*keys, "qi", "at").agg(order_statistic(lower).alias("_low"),
+                                                  order_statistic(F.ceil("at")).alias("_high"))
+    missed = F.col("_low").isNull() | F.col("_high").isNull()
+    value = F.when(missed, F.raise_error(F.lit("a quantile lies outside the limits of its sketch")).cast("double")) \
+        .otherwise(F.col("_low") + part * (F.col("_high") - F.col("_low")))
+    wide = found.withColumn("q", value).groupBy(*[F.col(k).alias(f"_w_{k}") for k in keys]).agg(
+        *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))])
+    return sketch.join(wide, reduce(lambda a, b: a & b, [F.col(f"_s_{k}").eqNullSafe(F.col(f"_w_{k}")) for k in keys]),
+                       "left").select(*[F.col(f"_s_{k}").alias(k) for k in keys], "n",
+                                      *[f"q{i}" for i in range(len(probs))])
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -1,13 +1,12 @@
 """Incremental load of detail responses into the stored loan table.
 
 Rows that fail quarantine go to a quarantine folder through the file sink, whose
-commit log makes each micro-batch land exactly once. Good rows whose loan is listed
-in a snapshot are reduced by a stateful streaming aggregate to one candidate per id:
-the first by (file_index, fetched_at, batch). In update mode each micro-batch emits
-the ids whose best candidate improved; those rows are appended to the loan table's
-incremental folder (replacing that epoch's folder on replay), skipping ids the table
-already held. Readers resolve an id to its smallest candidate, which is the same row
-however the input arrived or was split into micro-batches.
+commit log makes each micro-batch land exactly once. Each micro-batch's good rows whose
+loan is listed in a snapshot are reduced to one candidate per id, the first by
+(file_index, fetched_at, batch), and written to the batch's own folder (replaced on
+replay), skipping ids the table already held. Readers resolve an id to its smallest
+candidate, which is the same row however the input arrived or was split into
+micro-batches. So the stream keeps no state, however long it runs.
 """
 
 from __future__ import annotations
@@ -23,9 +22,9 @@ from fundcast.sources.tables import read_if_present
 RECORD = [f.name for f in LOAN_TABLE.fields if f.name not in ("id", "file_index")]
 
 
-def best_candidates(stream: DataFrame, listed_ids: DataFrame) -> DataFrame:
-    """Streaming aggregate: per loan id, the smallest candidate row so far."""
-    tagged = stream.withColumn("_reason", rejection_reason(stream))
+def best_candidates(details: DataFrame, listed_ids: DataFrame) -> DataFrame:
+    """Per loan id, the smallest candidate among these rows."""
+    tagged = details.withColumn("_reason", rejection_reason(details))
     good = tagged.where(F.col("_reason").isNull() & has_loan_id(F.col("id"))).drop("_reason")
     listed = good.join(listed_ids.select("id").distinct(), "id")
     flat = flatten_loans(listed)
@@ -38,9 +37,10 @@ def quarantined(stream: DataFrame) -> DataFrame:
                                                             "id", "reason")
 
 
-def append_updates(updates: DataFrame, epoch: int, folder: str, existing_ids: DataFrame) -> None:
-    rows = updates.select("id", "w.*").join(existing_ids, "id", "left_anti")
-    rows.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
+def append_updates(details: DataFrame, epoch: int, folder: str, listed_ids: DataFrame,
+                   existing_ids: DataFrame) -> None:
+    wanted = details.join(existing_ids, "id", "left_anti")
+    best_candidates(wanted, listed_ids).select("id", "w.*").write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
 
 
 def start_ingest(stream: DataFrame, listed_ids: DataFrame, existing_ids: DataFrame,
@@ -48,8 +48,8 @@ def start_ingest(stream: DataFrame, listed_ids: DataFrame, existing_ids: DataFra
                  available_now: bool = True):
     """Start the load and quarantine queries; returns both StreamingQuery objects."""
     existing = existing_ids.select("id").distinct()
-    load = (best_candidates(stream, listed_ids).writeStream.outputMode("update")
-            .foreachBatch(lambda df, epoch: append_updates(df, epoch, loan_folder, existing))
+    load = (stream.writeStream
+            .foreachBatch(lambda df, epoch: append_updates(df, epoch, loan_folder, listed_ids, existing))
             .option("checkpointLocation", f"{checkpoint}/load"))
     rejects = (quarantined(stream).writeStream.format("parquet")
                .option("path", quarantine_folder)

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,7 +48,6 @@ def test_folds_balanced(spark):
 
 
 def test_exact_quantiles_match_numpy(spark):
-    import numpy as np
     rng = np.random.default_rng(3)
     vals = [float(v) for v in rng.integers(0, 50, 777)] + [1e6] * 300
     df = spark.createDataFrame([(("a" if i % 2 else "b"), v) for i, v in enumerate(vals)], "k string, value double")
@@ -66,7 +66,6 @@ def test_histogram_edges(spark):
 
 def test_kernel_density_matches_formula(spark):
     import math
-    import numpy as np
     vals = [1.0, 2.0, 2.0, 5.0]
     df = spark.createDataFrame([("x", v) for v in vals], "g string, v double")
     got = {r.point: r for r in profile.kernel_density(df, ["g"], "v").collect()}
@@ -90,3 +89,15 @@ def test_segment_filters(spark):
     got = sampling.select_segment(df, label=1, countries=["A", "B"], not_null=["terms_repayment_term"])
     assert [r.id for r in got.collect()] == [4]
     assert sampling.select_segment(df).count() == 4
+
+
+@pytest.mark.parametrize("shape", ["uniform", "two values", "skewed", "sorted"])
+def test_quantiles_of_groups_much_larger_than_the_sketch(spark, shape):
+    rng = np.random.default_rng(4)
+    values = {"uniform": rng.random(30_000), "two values": rng.integers(0, 2, 30_000).astype(float),
+              "skewed": np.floor(rng.pareto(1.0, 30_000) * 3), "sorted": np.arange(30_000) / 7}[shape]
+    probs = [0.0, 0.001, 0.25, 0.5, 0.77, 1.0]
+    rows = spark.createDataFrame([("a", float(v)) for v in values] + [(None, 2.0)], "k string, value double")
+    got = {r.k: r for r in profile.exact_quantiles(rows.repartition(23), ["k"], probs, accuracy=100).collect()}
+    assert got["a"][1:] == pytest.approx((30_000, *np.quantile(values, probs)))
+    assert got[None][1:] == (1, *[2.0] * 6)
