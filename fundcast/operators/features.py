@@ -77,6 +77,7 @@ def fit_medians(train: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Training median of each column (mean of the two middle values for an even count)."""
     long = to_long(train, [], cols).persist()
     rows = exact_quantiles(long, ["column_name"], [0.5]).select("column_name", "q0").collect()
+    long.unpersist()
     found = {r["column_name"]: r["q0"] for r in rows}
     return {c: found.get(c) for c in cols}
 

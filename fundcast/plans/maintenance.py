@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundcast.operators import maintenance
 from fundcast.plans.ingest import GOOD_DETAILS_SQL, NEW_LOAN_KEYS_SQL, loaded_store
 from fundcast.session import work_folder
+from fundcast.sources.store import LoanStore
 from fundcast.sources.tables import read_table
 
 
@@ -26,14 +27,15 @@ def partial_load_audit(spark: SparkSession, base_dir: str, folder: str | None =
         "file_index", *maintenance.AUDIT_COUNTS)
 
 
-def refreshed_loans(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Load new loans, then bring every stored loan up to its latest known state.
+def refreshed_loans(spark: SparkSession, base_dir: str, folder: str | None = None,
+                    store: LoanStore | None = None) -> DataFrame:
+    """Load new loans, unless ``store`` holds them already, then bring every loan up to its latest state.
 
     Returns the stored columns and ``fetched_at``, when a loan's state was fetched. The refreshed table is written beside the old one, to ``<folder>/loan`` (a fresh work
     folder by default), so a job that stops leaves the old table as it was.
     """
     folder = folder or work_folder(spark, "refreshed")
-    loans = loaded_store(spark, base_dir).table("loan")
+    loans = (store or loaded_store(spark, base_dir)).table("loan")
     fresh = maintenance.refresh_loans(loans, read_table(spark, base_dir, "loan_details"))
     fresh.write.mode("overwrite").parquet(f"{folder}/loan")
     return spark.read.schema(fresh.schema).parquet(f"{folder}/loan")
