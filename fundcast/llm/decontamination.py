@@ -69,7 +69,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 block += 1
 
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return saved(in_small_batches(hashed).mapInArrow(index, INDEX), "positional-index")
+    return saved(in_small_batches(hashed).mapInArrow(index, INDEX), "positional-index", large_rows=True)
 
 
 def _windows(items: list[tuple[str, list[bytes]]], size: int) -> dict[tuple, set[str]]:

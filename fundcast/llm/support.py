@@ -13,14 +13,20 @@ from pyspark.sql.types import StructType
 from fundcast.session import work_folder
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+# Parquet's writer looks at the size of its buffers only after a hundred rows or more, and its reader
+# decodes up to 4096 rows of a row group at once. With these options both hold a few large rows.
+LARGE_ROWS = {"parquet.block.size": str(16 << 20)} | {
+    f"parquet.{part}.size.row.check.{bound}": "1" for part in ("block", "page") for bound in ("min", "max")}
+
+
+def saved(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write ``df`` to a fresh table in the shared work folder and read it back.
 
     The table cuts the lineage, so a lost executor costs at most the running stage, and
-    gives later plans the true size of the data.
+    gives later plans the true size of the data. Say ``large_rows`` if rows hold megabytes.
     """
     path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**LARGE_ROWS if large_rows else {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

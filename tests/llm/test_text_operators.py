@@ -8,6 +8,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from fundcast.llm import decontamination, personal_data, secret_scan, simhash, warc
@@ -281,3 +282,13 @@ def test_known_secret_formats(spark):
            secret_scan.find_secrets(docs_frame(spark, texts)).collect()}
     assert got == {0: [("assign", 0, 17), ("access", 20, 36)], 1: [], 2: [("assign", 16, 36)],
                    3: [("hex", 32, 64)], 4: [], 5: []}
+
+
+def test_positional_index_keeps_few_large_rows_in_a_row_group(spark):
+    make = np.random.default_rng(3)
+    texts = [" ".join(map(str, make.integers(0, 10 ** 6, 600_000).tolist())) for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    index = decontamination.build_index(docs)
+    assert index.count() == 12
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in index.inputFiles()]
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 6
