@@ -108,3 +108,22 @@ def test_out_of_fold_knn_matches_brute_force(spark, sf001):
                       for j, q in pts.items() if folds[j] != folds[i])
         k = min(98, len(cand))
         assert got[i] == pytest.approx(sum(c[2] for c in cand[:k]) / k)
+
+
+def _frames(spark, seed, n_train=300, n_query=80):
+    qs, ts = _data(seed, n_train, n_query)
+    q = spark.createDataFrame([(i, g, 0, x, y, z) for i, (g, x, y, z) in qs.items()],
+                              "qid long, group int, label int, x double, y double, z double")
+    t = spark.createDataFrame([(i, g, l, x, y, z) for i, (g, l, x, y, z) in ts.items()],
+                              "tid long, group int, label int, x double, y double, z double")
+    return qs, ts, q, t
+
+
+def test_shares_for_several_k_without_broadcast_rows(spark, capsys):
+    qs, ts, q, t = _frames(spark, 5)
+    ks = [3, 20, 1000]
+    found = neighbors.share_by_k(q, t, ks, leaf_rows=16)
+    found.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+    got = {(r.qid, r.k): r.pred for r in found.collect()}
+    assert got == {(i, k): pytest.approx(v) for k in ks for i, v in brute(qs, ts, k).items()}
