@@ -127,3 +127,11 @@ def test_shares_for_several_k_without_broadcast_rows(spark, capsys):
     assert "BroadcastExchange" not in capsys.readouterr().out
     got = {(r.qid, r.k): r.pred for r in found.collect()}
     assert got == {(i, k): pytest.approx(v) for k in ks for i, v in brute(qs, ts, k).items()}
+
+
+def test_approximate_search_broadcasts_no_rows(spark, capsys):
+    _, ts, q, t = _frames(spark, 6)
+    found = neighbors.neighbour_share(q, t, 10, slack=2.0, leaf_rows=16)
+    found.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+    assert found.where("knn_pred between 0 and 1").count() == q.count()
