@@ -135,3 +135,14 @@ def test_approximate_search_broadcasts_no_rows(spark, capsys):
     found.explain()
     assert "BroadcastExchange" not in capsys.readouterr().out
     assert found.where("knn_pred between 0 and 1").count() == q.count()
+
+
+def test_points_far_apart_are_split_into_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 40)
+    rng = np.random.default_rng(8)
+    low = rng.normal(0, 1, (60, 3))
+    counts, points = np.full(60, 10), rng.normal(0, 1, (50, 3))
+    blocks = list(neighbors._blocks(points, low, low + 0.01, counts, 12, 1.0))
+    assert sorted(map(tuple, np.concatenate([part for part, _ in blocks]))) == sorted(map(tuple, points))
+    assert all(len(part) == 1 or counts[read].sum() <= 40 for part, read in blocks)
+    assert all(counts[read].sum() >= 12 for _, read in blocks)
