@@ -9,12 +9,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundcast.operators import metrics, models
+from fundcast.operators import features, metrics, models
 from fundcast.operators.features import fit_standardizer, standardize
 from fundcast.plans import features as feats
 from fundcast.plans import scoring
 from fundcast.plans.exploration import FOLDS, labelled_view
 from fundcast.plans.modelling import ExpiryModels
+from fundcast.plans.neighbors import stored
 from fundcast.session import work_folder
 
 # A classifier's input columns, and how to fit it on training rows with these columns.
@@ -88,8 +89,12 @@ def known_before(view: DataFrame, year: int) -> DataFrame:
 
 
 def backtest_scores(rows: DataFrame, boosting_rounds: int = 100) -> DataFrame:
-    """(id, label, score) of the test rows, by boosted trees whose inputs and fit know only training rows."""
-    frame = feats.imputed_frame(feats.feature_frame(rows)).fillna(0.0)
+    """(id, label, score) of the test rows, by boosted trees whose inputs and fit know only training rows.
+
+    The inputs are written without the loans' texts, so that years fitted side by side need little memory.
+    """
+    frame = stored(feats.feature_frame(rows).select("id", "label", "split", *BACKTEST_FEATURES), "backtest-inputs")
+    frame = features.impute_medians(frame.where(F.col("split") == "train"), frame, feats.IMPUTED).fillna(0.0)
     train, test = (frame.where(F.col("split") == s) for s in ("train", "test"))
     model = models.fit_boosting(train, BACKTEST_FEATURES, iterations=boosting_rounds)
     return models.positive_probability(model, models.assemble(test, BACKTEST_FEATURES)).join(
@@ -97,24 +102,29 @@ def backtest_scores(rows: DataFrame, boosting_rounds: int = 100) -> DataFrame:
 
 
 def yearly_backtest(spark: SparkSession, base_dir: str, folder: str | None = None,
-                    boosting_rounds: int = 100) -> DataFrame:
+                    boosting_rounds: int = 100, threads: int = 4) -> DataFrame:
     """How well each year's expiries are predicted from loans that were over before it.
 
     One row per year with loans to score and both outcomes known before it. The scored rows are
     written to ``<folder>/scores`` (a fresh work folder by default). ``baseline`` is the log
-    loss of predicting the known share of expired loans for every loan.
+    loss of predicting the known share of expired loans for every loan. ``threads`` years are
+    fitted side by side, since a fit is a long chain of short steps.
     """
     folder = folder or work_folder(spark, "backtest")
     labelled_view(spark, base_dir).drop("split").write.mode("overwrite").parquet(f"{folder}/view")
     view = spark.read.parquet(f"{folder}/view")
     years = [r[0] for r in view.select(F.year("posted_date")).distinct().collect() if r[0] is not None]
-    known = []
-    for year in sorted(years):
+
+    def fit_and_score(year: int) -> tuple[int, int, float] | None:
         rows = known_before(view, year)
         fit = rows.where(F.col("split") == "train").agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-        if 0 < fit[1] < fit[0]:
-            backtest_scores(rows, boosting_rounds).write.mode("overwrite").parquet(f"{folder}/scores/model={year}")
-            known.append((year, fit[0], fit[1] / fit[0]))
+        if not 0 < fit[1] < fit[0]:
+            return None
+        backtest_scores(rows, boosting_rounds).write.mode("overwrite").parquet(f"{folder}/scores/model={year}")
+        return year, fit[0], fit[1] / fit[0]
+
+    with ThreadPoolExecutor(threads) as pool:
+        known = [found for found in pool.map(fit_and_score, sorted(years)) if found]
     fits = spark.createDataFrame(known, "model int, fit_rows bigint, share double")
     if not known:
         return fits.selectExpr("model as year", "fit_rows", "0L as scored_rows", "0L as expired",

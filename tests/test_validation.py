@@ -1,5 +1,6 @@
 import os
 import tempfile
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,3 +47,15 @@ def test_backtest_knows_only_the_past(spark, sf001):
     again = {r.id: r.score for r in validation.backtest_scores(swapped, 2).collect()}
     assert scores.keys() == again.keys() and len(scores) == rows.where("split = 'test'").count()
     assert all(again[k] == pytest.approx(scores[k]) for k in scores)
+
+
+def test_backtest_fits_years_side_by_side(spark, sf001, monkeypatch):
+    together = Barrier(2, timeout=60)
+
+    def scores(rows, boosting_rounds):
+        together.wait()  # raises an error unless another year is being fitted
+        return rows.where("split = 'test'").select("id", "label", F.lit(0.5).alias("score"))
+
+    monkeypatch.setattr(validation, "backtest_scores", scores)
+    got = validation.yearly_backtest(spark, sf001).collect()
+    assert sorted(r.year for r in got) == [YEAR - 1, YEAR]
