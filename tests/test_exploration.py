@@ -101,3 +101,12 @@ def test_quantiles_of_groups_much_larger_than_the_sketch(spark, shape):
     got = {r.k: r for r in profile.exact_quantiles(rows.repartition(23), ["k"], probs, accuracy=100).collect()}
     assert got["a"][1:] == pytest.approx((30_000, *np.quantile(values, probs)))
     assert got[None][1:] == (1, *[2.0] * 6)
+
+
+def test_split_never_sorts_whole_rows(spark):
+    df = spark.range(1000).selectExpr("id", "cast(id % 3 = 0 as int) as label", "repeat('x', 10) as note")
+    split = sampling.stratified_split(df)
+    split.collect()
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "note" in line and ("Window" in line or "Sort" in line)]
+    assert plan.count("repeat(x, 10)") <= 2  # read once: in the first and in the final plan

@@ -108,3 +108,14 @@ def test_expiry_rates_by_bin_and_their_trend(spark, sf001):
                                          .where("row_count > 0")).first()
         slope, intercept = np.polyfit(*np.array(shares).T, 1)
         assert (line.points, line.slope, line.intercept) == (len(shares), pytest.approx(slope), pytest.approx(intercept))
+
+
+def test_tfidf_is_worked_out_where_the_texts_are(spark):
+    rows = [(1, "train", "cow and cow milk"), (2, "train", "milk"), (3, "test", "cow goat"), (4, "test", None)]
+    loans = spark.createDataFrame(rows, "id long, split string, description string")
+    weights = jobs.tfidf_of(loans, "description", ["and"])
+    assert "Exchange" not in weights._jdf.queryExecution().executedPlan().toString()
+    got = {(r.id, r.token): r.weight for r in weights.collect()}
+    cow, milk = 2 * (math.log(3 / 2) + 1), 1.0
+    assert got == pytest.approx({(1, "cow"): cow / math.hypot(cow, milk), (1, "milk"): milk / math.hypot(cow, milk),
+                                 (2, "milk"): 1.0, (3, "cow"): 1.0})
