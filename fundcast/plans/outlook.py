@@ -65,7 +65,7 @@ def open_loan_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def expiry_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which tags and description words go with expiry among the training loans."""
     train = training_rows(spark, base_dir)
-    parts = [bayes.term_evidence(terms(train), train).select(
+    parts = [bayes.term_evidence(terms(train), train, repeats=False).select(
         F.lit(source).alias("source"), F.col("token").alias("term"), F.col("d1").alias("expired_loans"),
         F.col("d0").alias("funded_loans"), F.col("share").alias("expired_share"), F.round("delta", 9).alias("log_odds"))
         for source, terms in (("tag_text", tag_terms), ("description", description_terms))]

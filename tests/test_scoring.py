@@ -107,3 +107,14 @@ def test_text_models_on_tables(spark, sf001):
         assert [r.rank for r in sorted(ranks, key=lambda r: r.rank)] == list(range(1, len(ranks) + 1))
         scores = [r.score for r in sorted(ranks, key=lambda r: r.rank)]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_text_model_neither_sorts_nor_gathers_terms(spark):
+    terms = spark.createDataFrame([(i, t) for i in range(40) for t in "abc"[:1 + i % 3]], "id long, token string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "id long, label int")
+    model, empty = bayes.fit(terms, labels, repeats=False)
+    scores = bayes.score(model, empty, terms, labels, repeats=False)
+    again = bayes.score(*bayes.fit(terms.union(terms), labels), terms.union(terms), labels)
+    assert sorted(scores.collect()) == sorted(again.collect())
+    plan = model._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "keys=[id" not in plan
