@@ -51,3 +51,13 @@ def test_topics_never_exceed_the_rank(spark):
 def test_one_topic_is_reported_as_one(spark):
     row = jobs.lsa_explained_variance(spark, data_dir("sf0.001"), k=1).first()
     assert row.topics == 1 and 0 < row.explained_variance_ratio < 1
+
+
+def test_topics_are_found_without_moving_texts(spark):
+    rows = [(i, "train" if i % 4 else "test", " ".join(w for j, w in enumerate(("cow", "goat", "milk")) if i >> j & 1))
+            for i in range(60)] + [(60, "test", None)]
+    loans = spark.createDataFrame(rows, "id long, split string, description string")
+    weights, (_, loadings, singular) = jobs.lsa_of(loans, k=3)
+    values = topics.project_rows(weights, loadings, singular)
+    assert "Exchange" not in values._jdf.queryExecution().executedPlan().toString()
+    assert values.count() == 61 * 3 and values.where("id = 60 and value = 0").count() == 3
