@@ -118,3 +118,10 @@ def test_text_model_neither_sorts_nor_gathers_terms(spark):
     assert sorted(scores.collect()) == sorted(again.collect())
     plan = model._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "keys=[id" not in plan
+
+
+def test_terms_of_some_documents_are_not_sorted(spark):
+    terms = spark.createDataFrame([(i, t) for i in range(4) for t in "ab"], "id long, token string")
+    own = bayes.terms_of(terms, spark.createDataFrame([(1,), (3,), (9,)], "id long"))
+    assert sorted(map(tuple, own.collect())) == [(1, "a"), (1, "b"), (3, "a"), (3, "b")]
+    assert "Sort" not in own._jdf.queryExecution().executedPlan().toString()
